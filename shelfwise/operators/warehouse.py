@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import line_total
 from shelfwise.functions.ranking import top_n_per_group
+from shelfwise.operators.normalize import TYPED_SOURCES_SQL
 from shelfwise.schemas import TOTAL
 
 
@@ -120,3 +121,45 @@ def product_popularity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return product_counts(purchases).join(catalog, "product_id", "left").select(
         "product_id", "purchase_count", "product_name", "category", "price"
     )
+
+
+CUSTOMER_PRODUCT_MATRIX_SQL = TYPED_SOURCES_SQL + """
+SELECT customer_id, product_id, avg(CAST(quantity AS DOUBLE)) AS mean_quantity
+FROM typed_purchases WHERE customer_id IS NOT NULL GROUP BY customer_id, product_id
+"""
+"""Mean quantity per customer and product."""
+
+ENRICHED_PURCHASES_SQL = TYPED_SOURCES_SQL + """
+SELECT u.purchase_id, u.customer_id, u.product_id, u.purchase_date, u.quantity, u.unit_price, u.recorded_at,
+       CAST(u.quantity * u.unit_price AS DECIMAL(38,2)) AS line_total, p.product_name, p.category, p.price
+FROM typed_purchases u LEFT JOIN typed_products p ON u.product_id = p.product_id
+"""
+"""Purchases with line total and product attributes."""
+
+CUSTOMER_SPEND_SQL = TYPED_SOURCES_SQL + """
+SELECT customer_id, CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(38,2)) AS total_spend
+FROM typed_purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+"""Total spend per buying customer."""
+
+CUSTOMER_PURCHASE_COUNTS_SQL = TYPED_SOURCES_SQL + """
+SELECT customer_id, count(*) AS purchase_count
+FROM typed_purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+"""Purchase count per buying customer."""
+
+CUSTOMER_TOP_PRODUCTS_SQL = TYPED_SOURCES_SQL + """
+SELECT customer_id, rank, product_id, times_bought FROM (
+    SELECT customer_id, product_id, count(*) AS times_bought,
+           CAST(row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, product_id) AS INTEGER) AS rank
+    FROM typed_purchases WHERE customer_id IS NOT NULL GROUP BY customer_id, product_id
+) WHERE rank <= 3
+"""
+"""Each customer's three most bought products."""
+
+PRODUCT_POPULARITY_SQL = TYPED_SOURCES_SQL + """
+SELECT c.product_id, c.purchase_count, p.product_name, p.category, p.price
+FROM (SELECT product_id, count(*) AS purchase_count FROM typed_purchases GROUP BY product_id) c
+LEFT JOIN typed_products p ON c.product_id = p.product_id
+"""
+"""Purchase count per sold product with attributes."""

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
-from shelfwise.operators import reports, warehouse
-from shelfwise.session import ensure_checkpoint_dir
-from shelfwise.sources.tables import read_sources
+from shelfwise.operators import quality, recommend, reports, segments, warehouse
+from shelfwise.session import ensure_checkpoint_dir, output_root
+from shelfwise.sources.tables import read_sources, write_tables
 
 
 class Sources:
@@ -161,3 +162,123 @@ def price_band_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold products and purchases per price band."""
     src = Sources(spark, data_dir)
     return reports.price_band_popularity(src.purchases, src.products)
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and columns of each source table."""
+    return quality.table_summary(spark, Sources(spark, data_dir).raw)
+
+
+def warehouse_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, bought products, matrix cells and top product."""
+    src = Sources(spark, data_dir)
+    return quality.warehouse_diagnostics(src.purchases, src.products)
+
+
+def purchase_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of copies, guest, orphan, unpriced and late purchases in the raw log."""
+    src = Sources(spark, data_dir)
+    return quality.purchase_quality_report(src.raw["purchases"], src.customers, src.products)
+
+
+def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan purchases, also written to the quarantine table."""
+    src = Sources(spark, data_dir)
+    orphans = quality.orphan_purchases(src.purchases, src.customers, src.products)
+    target = f"{output_root(spark)}/quarantine"
+    write_tables({"orphan_purchases": orphans}, target)
+    return spark.read.parquet(f"{target}/orphan_purchases.parquet")
+
+
+# --- customer views ------------------------------------------------------------------
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every registered customer."""
+    src = Sources(spark, data_dir)
+    return cust.customer_profiles(src.customers, src.purchases)
+
+
+def customer_lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of the customers sharing the most common name."""
+    src = Sources(spark, data_dir)
+    return cust.customer_lookup_by_name(src.customers, src.purchases, src.most_common_name())
+
+
+def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty latest purchases of each buying customer."""
+    src = Sources(spark, data_dir)
+    return cust.purchase_history(src.purchases, src.products)
+
+
+def purchase_history_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest purchases of the customers sharing the most common name."""
+    src = Sources(spark, data_dir)
+    return cust.purchase_history_for_name(src.customers, src.products, src.purchases, src.most_common_name())
+
+
+def unpurchased_products_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbought catalog products of the customers sharing the most common name."""
+    src = Sources(spark, data_dir)
+    return cust.unpurchased_products_by_name(src.customers, src.products, src.purchases, src.most_common_name())
+
+
+def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's profile with segment, segment size and mean spend."""
+    src = Sources(spark, data_dir)
+    return segments.customer_overview(src.customers, src.purchases, src.segments)
+
+
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and mean spend per segment."""
+    src = Sources(spark, data_dir)
+    return segments.segment_profiles(src.segments, src.purchases)
+
+
+def segment_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three most common cities per segment."""
+    src = Sources(spark, data_dir)
+    return segments.segment_top_cities(src.segments, src.customers)
+
+
+# --- recommendations ---------------------------------------------------------------
+
+
+def global_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole catalog ranked by purchases."""
+    src = Sources(spark, data_dir)
+    return recommend.global_product_ranking(src.products, src.purchases)
+
+
+def segment_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog products ranked within each segment."""
+    src = Sources(spark, data_dir)
+    return recommend.segment_product_ranking(src.segments, src.products, src.purchases)
+
+
+def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most popular unbought products per customer."""
+    src = Sources(spark, data_dir)
+    return recommend.recommend_popular(src.customers, src.products, src.purchases)
+
+
+def recommend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segment favourites per segmented customer."""
+    src = Sources(spark, data_dir)
+    return recommend.recommend_by_segment(src.customers, src.segments, src.products, src.purchases)
+
+
+def recommend_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment favourites, else overall favourites, for every customer."""
+    src = Sources(spark, data_dir)
+    return recommend.recommend(src.customers, src.segments, src.products, src.purchases)
+
+
+def recommend_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations of the customers sharing the most common name."""
+    src = Sources(spark, data_dir)
+    targets = cust.customers_named(src.customers, src.most_common_name())
+    return recommend.recommend(targets, src.segments, src.products, src.purchases)

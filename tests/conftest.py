@@ -53,7 +53,7 @@ def duck_for(folder: str, tables=SOURCE_TABLES) -> duckdb.DuckDBPyConnection:
 
 
 def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
-    return _normalise(con.execute(sql).to_arrow_table().to_pandas())
+    return _normalise(con.sql(sql).to_arrow_table().to_pandas())
 
 
 def spark_frame(df) -> pd.DataFrame:

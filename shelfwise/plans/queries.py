@@ -9,16 +9,27 @@ default parameters. Jobs that write results put them under
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
-from shelfwise.operators import quality, recommend, reports, segments, warehouse
+from shelfwise.operators import quality, recommend, reports, segmentation, segments, warehouse
+from shelfwise.plans import jobs
 from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import read_sources, write_tables
 
 
+def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Output folder of ``job`` run over ``data_dir``: one folder per job and input."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    name = os.path.basename(os.path.normpath(data_dir)) or "data"
+    return f"{output_root(spark)}/{job}/{name}-{digest}"
+
+
 class Sources:
     """Raw and normalised source tables of one data folder, built lazily."""
 
@@ -188,7 +199,7 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan purchases, also written to the quarantine table."""
     src = Sources(spark, data_dir)
     orphans = quality.orphan_purchases(src.purchases, src.customers, src.products)
-    target = f"{output_root(spark)}/quarantine"
+    target = job_folder(spark, data_dir, "quarantine")
     write_tables({"orphan_purchases": orphans}, target)
     return spark.read.parquet(f"{target}/orphan_purchases.parquet")
 
@@ -282,3 +293,110 @@ def recommend_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     targets = cust.customers_named(src.customers, src.most_common_name())
     return recommend.recommend(targets, src.segments, src.products, src.purchases)
+
+
+# --- wide matrix and ad-hoc SQL ----------------------------------------------------------
+
+
+def customer_product_matrix_wide(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """The matrix pivoted over the ``width`` most purchased catalog products."""
+    src = Sources(spark, data_dir)
+    items = [int(r["product_id"]) for r in reports.top_products(src.purchases, src.products, width).collect()]
+    return warehouse.customer_product_matrix_wide(warehouse.customer_product_matrix(src.purchases), items)
+
+
+REVENUE_BY_CATEGORY_SQL = """
+SELECT category, count(*) AS purchases, sum(line_total) AS revenue
+FROM enriched_purchases
+GROUP BY category
+"""
+"""Example query over the warehouse: purchases and revenue per category."""
+
+
+def sql_over_warehouse(spark: SparkSession, data_dir: str, query: str = REVENUE_BY_CATEGORY_SQL) -> DataFrame:
+    """Run ``query`` with the warehouse tables registered as views under their names."""
+    from shelfwise.plans.sql import run_sql, warehouse_views
+
+    return run_sql(spark, warehouse_views(Sources(spark, data_dir).raw), query)
+
+
+# --- segmentation ------------------------------------------------------------------------
+
+
+def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population std of every purchase feature."""
+    matrix = warehouse.customer_product_matrix(Sources(spark, data_dir).purchases)
+    return segmentation.feature_scaling(matrix)
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised features of every listed (customer, product) pair."""
+    matrix = warehouse.customer_product_matrix(Sources(spark, data_dir).purchases)
+    return segmentation.customer_features(matrix, segmentation.feature_scaling(matrix))
+
+
+def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best K-means cost for k = 1..10 (10 restarts each)."""
+    features = segmentation.build_features(Sources(spark, data_dir).purchases)
+    return segmentation.elbow_curve(features)
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segment (k = 4) of every registered customer."""
+    src = Sources(spark, data_dir)
+    return segmentation.segment_customers(src.customers, src.purchases)
+
+
+def segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two principal components of each buyer's features, with the stored segment."""
+    src = Sources(spark, data_dir)
+    features = segmentation.build_features(src.purchases)
+    raw = src.raw.get("segment_assignments")
+    members = None if raw is None else raw.filter(F.col("segment").isNotNull()).select("customer_id", "segment")
+    return segmentation.segment_projection(features, members)
+
+
+def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store segments, scaler, model, elbow curve and projection."""
+    src = Sources(spark, data_dir)
+    return jobs.segmentation_job(spark, src.raw, job_folder(spark, data_dir, "segmentation"))
+
+
+def apply_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label buyers with the stored model of this data (fitted and stored first if absent)."""
+    src = Sources(spark, data_dir)
+    target = job_folder(spark, data_dir, "segment_model")
+    try:
+        model = jobs.load_segment_model(spark, target)
+    except Exception:
+        features = segmentation.build_features(src.purchases)
+        _, fitted = segmentation.fit_segments(features, src.customers)
+        jobs.save_segment_model(fitted, target)
+        model = jobs.load_segment_model(spark, target)
+    return segmentation.apply_segments(src.purchases, model.scaler, model.centers)
+
+
+def recommend_with_fresh_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment by K-means, store the segments, and recommend from them."""
+    src = Sources(spark, data_dir)
+    return jobs.recommend_with_fresh_segments(spark, src.raw, job_folder(spark, data_dir, "fresh_segments"))
+
+
+# --- write jobs --------------------------------------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the eight warehouse tables."""
+    return jobs.build_warehouse(spark, Sources(spark, data_dir).raw, job_folder(spark, data_dir, "warehouse"))
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store the six reports."""
+    return jobs.report_suite(spark, Sources(spark, data_dir).raw, job_folder(spark, data_dir, "reports"))
+
+
+def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every customer's recommendations as a time-stamped CSV; returns the rows read back."""
+    src = Sources(spark, data_dir)
+    _, rows = jobs.recommendation_export(spark, src.raw, src.segments, job_folder(spark, data_dir, "exports"))
+    return rows

@@ -192,3 +192,10 @@ SELECT purchase_id, customer_id, product_id, purchase_date, quantity, unit_price
 FROM flagged WHERE uc OR up
 """
 """Orphan purchases with the reason."""
+
+CLEAN_PURCHASES_SQL = TYPED_SOURCES_SQL + """
+SELECT * FROM typed_purchases u
+WHERE u.product_id IN (SELECT product_id FROM typed_products)
+AND (u.customer_id IS NULL OR u.customer_id IN (SELECT customer_id FROM typed_customers))
+"""
+"""Purchases that are not orphans, guest purchases included."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
-from shelfwise.operators import quality, recommend, reports, segmentation, segments, warehouse
+from shelfwise.operators import quality, recommend, reports, segmentation, segments, synthetic, warehouse
 from shelfwise.plans import jobs
 from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import read_sources, write_tables
@@ -400,3 +400,19 @@ def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     _, rows = jobs.recommendation_export(spark, src.raw, src.segments, job_folder(spark, data_dir, "exports"))
     return rows
+
+
+# --- synthetic data ------------------------------------------------------------------------
+
+
+def generate_purchases(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Stand-in purchase log as long as the stored one, drawn from the stored register and catalog.
+
+    The end date is the latest stored purchase date, so the stand-in covers
+    the same kind of period.
+    """
+    src = Sources(spark, data_dir)
+    stored = src.raw["purchases"]
+    n = stored.count()
+    last = stored.select(F.max(F.to_date("purchase_date"))).first()[0]
+    return synthetic.generate_purchases(src.customers, src.products, n=n, seed=seed, as_of=last)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
-from shelfwise.operators import quality, recommend, reports, segmentation, segments, synthetic, warehouse
+from shelfwise.operators import approx, quality, recommend, reports, segmentation, segments, synthetic, warehouse
 from shelfwise.plans import jobs
 from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import read_sources, write_tables
@@ -416,3 +416,18 @@ def generate_purchases(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     n = stored.count()
     last = stored.select(F.max(F.to_date("purchase_date"))).first()[0]
     return synthetic.generate_purchases(src.customers, src.products, n=n, seed=seed, as_of=last)
+
+
+# --- approximate summaries ----------------------------------------------------------------
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most purchased catalog products by bounded-memory estimate."""
+    src = Sources(spark, data_dir)
+    return approx.approx_top_products(src.purchases, src.products)
+
+
+def approx_co_purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten highest co-purchase pairs, scoring only pairs that can reach the top ten."""
+    src = Sources(spark, data_dir)
+    return approx.approx_co_purchased_pairs(src.purchases, src.products)

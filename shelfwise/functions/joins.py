@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stash import stash
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 """Largest row count shipped to every executor by :func:`join_bounded`."""
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return the stored copy."""
-    return df.checkpoint(eager=True)
+    return stash(df, "bounded")
 
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

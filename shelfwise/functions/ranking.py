@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stash import stash
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -41,20 +43,22 @@ def global_rank(df: DataFrame, order_cols: Sequence[Column | str], rank_col: str
     With ``group_cols`` the numbering restarts at 1 in each group; groups are
     ordered first and each group's first position is subtracted.
 
-    The sorted, locally numbered table is written to the session's checkpoint
-    folder, which fixes the numbering (so both uses of it agree) and cuts the
-    lineage. Only the per-partition counts, one row per partition, are
+    The sorted, locally numbered table is written once to the session's
+    checkpoint folder, which fixes the numbering (so both uses of it agree)
+    and cuts the lineage. Only the per-partition counts, one row per partition, are
     broadcast.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols([*group_cols, *order_cols])
-    numbered = (
+    sorted_ids = (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    )
+    numbered = (
+        stash(sorted_ids, "ranked")
         .withColumn("_part", F.shiftright("_row_id", _POSITION_BITS))
         .withColumn("_pos", F.col("_row_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stash import stash
 from shelfwise.operators.recommend import bought_catalog_pairs
 from shelfwise.operators.reports import DEFAULT_PAIR_BLOCK, pair_scores
 
@@ -70,11 +71,12 @@ def approx_top_products(purchases: DataFrame, products: DataFrame, n: int = 10,
 
 def approx_co_purchased_pairs(purchases: DataFrame, products: DataFrame, n: int = 10, seed_products: int = 64, block_size: int = DEFAULT_PAIR_BLOCK) -> DataFrame:
     """The ``n`` highest co-purchase pairs, scoring only pairs that can reach the top ``n``."""
-    times = bought_catalog_pairs(purchases, products).checkpoint(eager=True)
+    times = stash(bought_catalog_pairs(purchases, products), "times")
     norms = times.groupBy("product_id").agg(
         F.sqrt(F.sum(F.col("times_bought") * F.col("times_bought"))).alias("_norm"),
         F.sum("times_bought").alias("_popularity"),
-    ).checkpoint(eager=True)
+    )
+    norms = stash(norms, "norms")
     popular = norms.orderBy(F.desc("_popularity"), F.asc("product_id")).limit(seed_products).select("product_id")
     seed_scores = pair_scores(times.join(F.broadcast(popular), "product_id", "left_semi"), block_size)
     bound = (

@@ -23,25 +23,43 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.joins import join_bounded
 from shelfwise.functions.ranking import global_rank, top_n_per_group
+from shelfwise.functions.stash import stash
 from shelfwise.operators.normalize import TYPED_SOURCES_SQL
-from shelfwise.operators.warehouse import pair_counts, product_counts
 from shelfwise.schemas import RECOMMENDATION_COLUMNS
 
 GLOBAL = "global"
 SEGMENT = "segment"
 
 
-def catalog_popularity(products: DataFrame, purchases: DataFrame) -> DataFrame:
+def purchase_pairs(purchases: DataFrame) -> DataFrame:
+    """Purchases per (customer, product), guest purchases as a null customer, stored once.
+
+    Every figure the recommendations need (popularity, bought pairs, segment
+    counts) derives from this table, which has one row per distinct pair
+    instead of one per purchase; it is computed with a map-side combine and
+    written to the checkpoint folder so the purchase log is read and
+    de-duplicated once per run.
+    """
+    return stash(purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times_bought")), "pairs")
+
+
+def catalog_popularity(products: DataFrame, pairs: DataFrame) -> DataFrame:
     """Purchases of every catalog product over all purchases; 0 when never sold."""
-    return products.select("product_id").join(product_counts(purchases), "product_id", "left").select(
+    counts = pairs.groupBy("product_id").agg(F.sum("times_bought").alias("purchase_count"))
+    return products.select("product_id").join(counts, "product_id", "left").select(
         "product_id", F.coalesce("purchase_count", F.lit(0)).cast("bigint").alias("popularity")
     )
 
 
+def _global_ranking(products: DataFrame, pairs: DataFrame) -> DataFrame:
+    ranked = global_rank(catalog_popularity(products, pairs), [F.desc("popularity"), F.asc("product_id")])
+    return ranked.select(F.col("rank").cast("bigint").alias("rank"), "product_id", "popularity")
+
+
 def global_product_ranking(products: DataFrame, purchases: DataFrame) -> DataFrame:
     """The whole catalog ranked 1..N by popularity, then lower product id."""
-    ranked = global_rank(catalog_popularity(products, purchases), [F.desc("popularity"), F.asc("product_id")])
-    return ranked.select(F.col("rank").cast("bigint").alias("rank"), "product_id", "popularity")
+    counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("times_bought"))
+    return _global_ranking(products, counts)
 
 
 GLOBAL_PRODUCT_RANKING_SQL = TYPED_SOURCES_SQL + """
@@ -55,20 +73,18 @@ SELECT row_number() OVER (ORDER BY popularity DESC, product_id) AS rank, product
 """Whole catalog ranked by purchases."""
 
 
+def _bought(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    return pairs.filter(F.col("customer_id").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
+
+
 def bought_catalog_pairs(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct (customer, catalog product) pairs bought, with purchase counts."""
-    return pair_counts(purchases).join(products.select("product_id"), "product_id", "left_semi")
-
+    return _bought(purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times_bought")), products)
 
-def segment_product_ranking(members: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Catalog products bought by each segment's members, ranked by purchases within the segment.
 
-    Purchases are first reduced to one row per (customer, product) so that the
-    join with the segment table sees at most one row per product for any
-    customer, however many purchases that customer made.
-    """
+def _segment_ranking(members: DataFrame, products: DataFrame, pairs: DataFrame) -> DataFrame:
     seg_counts = (
-        bought_catalog_pairs(purchases, products)
+        _bought(pairs, products)
         .join(members, "customer_id")
         .groupBy("segment", "product_id")
         .agg(F.sum("times_bought").cast("bigint").alias("seg_count"))
@@ -77,6 +93,16 @@ def segment_product_ranking(members: DataFrame, products: DataFrame, purchases:
     return ranked.select(F.col("segment").cast("int").alias("segment"), F.col("rank").cast("int").alias("rank"), "product_id", "seg_count")
 
 
+def segment_product_ranking(members: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Catalog products bought by each segment's members, ranked by purchases within the segment.
+
+    Purchases are first reduced to one row per (customer, product) so that the
+    join with the segment table sees at most one row per product for any
+    customer, however many purchases that customer made.
+    """
+    return _segment_ranking(members, products, purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times_bought")))
+
+
 SEGMENT_PRODUCT_RANKING_SQL = TYPED_SOURCES_SQL + """
 SELECT CAST(s.segment AS INTEGER) AS segment,
        CAST(row_number() OVER (PARTITION BY s.segment ORDER BY count(*) DESC, u.product_id) AS INTEGER) AS rank,
@@ -119,18 +145,23 @@ def _attributes(products: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name", "category", "price")
 
 
+def _popular(targets: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    ranking = _global_ranking(products, pairs).join(_attributes(products), "product_id").withColumnRenamed("popularity", "score")
+    return _first_unbought(targets.select("customer_id"), ranking, _bought(pairs, products), [], n, GLOBAL)
+
+
+def _by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    ranking = _segment_ranking(members, products, pairs).join(_attributes(products), "product_id").withColumnRenamed("seg_count", "score")
+    segmented = targets.select("customer_id").join(members, "customer_id")
+    return _first_unbought(segmented, ranking, _bought(pairs, products), ["segment"], n, SEGMENT)
+
+
 def recommend_popular(targets: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
     """For each target customer, the ``n`` most purchased catalog products never bought by them.
 
     Popularity counts all purchases, whatever the targets.
     """
-    ranking = (
-        global_product_ranking(products, purchases)
-        .join(_attributes(products), "product_id")
-        .withColumnRenamed("popularity", "score")
-    )
-    bought = bought_catalog_pairs(purchases.join(targets.select("customer_id"), "customer_id", "left_semi"), products)
-    return _first_unbought(targets.select("customer_id"), ranking, bought, [], n, GLOBAL)
+    return _popular(targets, products, purchase_pairs(purchases), n)
 
 
 def recommend_by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -139,28 +170,22 @@ def recommend_by_segment(targets: DataFrame, members: DataFrame, products: DataF
     Segment counts use all members' purchases, the target's own included.
     Fewer than ``n`` rows are not topped up.
     """
-    ranking = (
-        segment_product_ranking(members, products, purchases)
-        .join(_attributes(products), "product_id")
-        .withColumnRenamed("seg_count", "score")
-    )
-    segmented = targets.select("customer_id").join(members, "customer_id")
-    bought = bought_catalog_pairs(purchases.join(segmented.select("customer_id"), "customer_id", "left_semi"), products)
-    return _first_unbought(segmented, ranking, bought, ["segment"], n, SEGMENT)
+    return _by_segment(targets, members, products, purchase_pairs(purchases), n)
 
 
 def recommend(targets: DataFrame, members: DataFrame | None, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
     """Segment recommendations where a customer has any, otherwise global ones.
 
     The choice is all or nothing per customer. Both methods are computed in
-    one plan and, for each customer, only the rows of the preferred method
-    with rows are kept; the window doing so sees at most ``2 n`` rows per
-    customer.
+    one plan from one stored pair table and, for each customer, only the rows
+    of the preferred method with rows are kept; the window doing so sees at
+    most ``2 n`` rows per customer.
     """
-    glob = recommend_popular(targets, products, purchases, n)
+    pairs = purchase_pairs(purchases)
+    glob = _popular(targets, products, pairs, n)
     if members is None:
         return glob.select(*RECOMMENDATION_COLUMNS)
-    seg = recommend_by_segment(targets, members, products, purchases, n)
+    seg = _by_segment(targets, members, products, pairs, n)
     both = seg.unionByName(glob).withColumn("_prefer", F.when(F.col("method") == SEGMENT, 0).otherwise(1))
     chosen = both.withColumn("_best", F.min("_prefer").over(Window.partitionBy("customer_id")))
     return chosen.filter(F.col("_prefer") == F.col("_best")).select(*RECOMMENDATION_COLUMNS)

@@ -124,13 +124,14 @@ AND customer_id IN (SELECT customer_id FROM typed_customers WHERE name = {_MOST_
 def unpurchased_products(targets: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every (target, catalog product) pair the target never bought.
 
-    The result is targets x catalog minus bought pairs, so ``targets`` should
-    be a small set (customers picked by name); the product is formed with the
-    targets broadcast against the catalog.
+    The result is targets x catalog minus bought pairs, which is the size of
+    the answer itself; the planner broadcasts whichever side its size
+    statistics show to be smaller (normally the catalog) and streams the
+    other.
     """
     target_ids = targets.select("customer_id")
     bought = purchases.join(target_ids, "customer_id", "left_semi").select("customer_id", "product_id").distinct()
-    candidates = products.select("product_id").crossJoin(F.broadcast(target_ids))
+    candidates = target_ids.crossJoin(products.select("product_id"))
     return candidates.join(bought, ["customer_id", "product_id"], "left_anti").select("customer_id", "product_id")
 
 

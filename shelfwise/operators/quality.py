@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import utc_day
+from shelfwise.functions.joins import join_bounded
 from shelfwise.operators.normalize import TYPED_SOURCES_SQL, normalize_purchases
 from shelfwise.operators.reports import top_products
 from shelfwise.operators.warehouse import buyer_purchases
@@ -86,16 +87,28 @@ SELECT (SELECT count(DISTINCT customer_id) FROM buyers) AS buyers,
 """Shape checks after a warehouse build."""
 
 
+def unknown_ids(purchases: DataFrame, register: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null ``key`` values of ``purchases`` absent from ``register``.
+
+    The purchase side is reduced to distinct ids before the anti join, so a
+    hot id is one row, not a hot partition.
+    """
+    used = purchases.select(key).filter(F.col(key).isNotNull()).distinct()
+    return used.join(register.select(key), key, "left_anti")
+
+
 def _flag_orphans(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Typed purchases with ``_unknown_customer`` and ``_unknown_product`` flags."""
-    known_customers = customers.select("customer_id", F.lit(True).alias("_known_customer"))
-    known_products = products.select("product_id", F.lit(True).alias("_known_product"))
-    return (
-        purchases.join(known_customers, "customer_id", "left")
-        .join(known_products, "product_id", "left")
-        .withColumn("_unknown_customer", F.col("customer_id").isNotNull() & F.col("_known_customer").isNull())
-        .withColumn("_unknown_product", F.col("_known_product").isNull())
-        .drop("_known_customer", "_known_product")
+    """Typed purchases with ``_unknown_customer`` and ``_unknown_product`` flags.
+
+    Unknown ids are found first (few, by nature) and joined back with a
+    broadcast after a size check, so purchases are never shuffled by customer.
+    """
+    bad_customers = unknown_ids(purchases, customers, "customer_id").withColumn("_unknown_customer", F.lit(True))
+    bad_products = unknown_ids(purchases, products, "product_id").withColumn("_unknown_product", F.lit(True))
+    flagged = join_bounded(purchases, bad_customers, "customer_id", "left")
+    flagged = join_bounded(flagged, bad_products, "product_id", "left")
+    return flagged.withColumn("_unknown_customer", F.coalesce("_unknown_customer", F.lit(False))).withColumn(
+        "_unknown_product", F.coalesce("_unknown_product", F.lit(False))
     )
 
 
@@ -107,15 +120,19 @@ def purchase_quality_report(raw_purchases: DataFrame, customers: DataFrame, prod
     """Counts of stored rows, purchases, copies, guest, orphan, unpriced and late purchases.
 
     ``late`` means the UTC date of ``recorded_at`` is after ``purchase_date``.
-    Every check is listed, with 0 when nothing matches.
+    Every check is listed, with 0 when nothing matches. Orphan counts come
+    from per-customer and per-product purchase counts joined with the
+    register and catalog, so no join sees more than one row per id.
     """
-    typed = _flag_orphans(normalize_purchases(raw_purchases), customers, products)
+    typed = normalize_purchases(raw_purchases)
     stored_rows = raw_purchases.select(F.count(F.lit(1))).scalar()
+    per_customer = typed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    unknown_customer = per_customer.join(customers.select("customer_id"), "customer_id", "left_anti").select(F.sum("n")).scalar()
+    per_product = typed.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    unknown_product = per_product.join(products.select("product_id"), "product_id", "left_anti").select(F.sum("n")).scalar()
     counts = typed.agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("_unknown_customer")).alias("unknown_customer"),
-        F.count_if(F.col("_unknown_product")).alias("unknown_product"),
         F.count_if(F.col("unit_price").isNull()).alias("null_unit_price"),
         F.count_if(utc_day("recorded_at") > F.unix_date("purchase_date")).alias("late"),
     ).select(
@@ -123,8 +140,8 @@ def purchase_quality_report(raw_purchases: DataFrame, customers: DataFrame, prod
         "purchases",
         (stored_rows - F.col("purchases")).alias("repeated_copies"),
         "null_customer",
-        "unknown_customer",
-        "unknown_product",
+        F.coalesce(unknown_customer, F.lit(0)).alias("unknown_customer"),
+        F.coalesce(unknown_product, F.lit(0)).alias("unknown_product"),
         "null_unit_price",
         "late",
     )

@@ -115,21 +115,25 @@ GROUP BY s.segment, u.product_id
 """Catalog products ranked by purchases within each segment."""
 
 
-def _first_unbought(targets: DataFrame, ranking: DataFrame, bought: DataFrame, group_cols: list[str], n: int, method: str) -> DataFrame:
+def _first_unbought(targets: DataFrame, ranking: DataFrame, bought: DataFrame, products: DataFrame, group_cols: list[str], n: int, method: str) -> DataFrame:
     """First ``n`` ranked products per target that the target has not bought.
 
     ``targets`` holds ``customer_id`` plus ``group_cols``; ``ranking`` holds
-    ``group_cols``, ``rank``, ``product_id``, ``score`` and product attributes.
+    ``group_cols``, ``rank``, ``product_id`` and ``score``. The ranking is kept
+    narrow for the join with every customer's rank prefix (it is broadcast
+    after a size check); product attributes are joined only to the ``n`` kept
+    rows per customer.
     """
     degree = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
     upper = F.lit(n) + F.coalesce(F.col("_bought"), F.lit(0))
     prefix = targets.join(degree, "customer_id", "left").select(
         "customer_id", *group_cols, F.explode(F.sequence(F.lit(1), upper.cast("int"))).alias("_candidate_rank")
     )
-    candidates = join_bounded(prefix, ranking.withColumnRenamed("rank", "_candidate_rank"), [*group_cols, "_candidate_rank"])
+    narrow = ranking.select(*group_cols, F.col("rank").alias("_candidate_rank"), "product_id", "score")
+    candidates = join_bounded(prefix, narrow, [*group_cols, "_candidate_rank"])
     unbought = candidates.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     first = top_n_per_group(unbought, ["customer_id"], [F.asc("_candidate_rank")], n)
-    return first.select(
+    return first.join(_attributes(products), "product_id").select(
         "customer_id",
         F.col("rank").cast("int").alias("rank"),
         "product_id",
@@ -146,14 +150,14 @@ def _attributes(products: DataFrame) -> DataFrame:
 
 
 def _popular(targets: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    ranking = _global_ranking(products, pairs).join(_attributes(products), "product_id").withColumnRenamed("popularity", "score")
-    return _first_unbought(targets.select("customer_id"), ranking, _bought(pairs, products), [], n, GLOBAL)
+    ranking = _global_ranking(products, pairs).withColumnRenamed("popularity", "score")
+    return _first_unbought(targets.select("customer_id"), ranking, _bought(pairs, products), products, [], n, GLOBAL)
 
 
 def _by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    ranking = _segment_ranking(members, products, pairs).join(_attributes(products), "product_id").withColumnRenamed("seg_count", "score")
+    ranking = _segment_ranking(members, products, pairs).withColumnRenamed("seg_count", "score")
     segmented = targets.select("customer_id").join(members, "customer_id")
-    return _first_unbought(segmented, ranking, _bought(pairs, products), ["segment"], n, SEGMENT)
+    return _first_unbought(segmented, ranking, _bought(pairs, products), products, ["segment"], n, SEGMENT)
 
 
 def recommend_popular(targets: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:

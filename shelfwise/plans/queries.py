@@ -52,9 +52,12 @@ class Sources:
         return nz.normalize_purchases(self.raw["purchases"])
 
     @property
-    def segments(self) -> DataFrame | None:
+    def segments(self) -> DataFrame:
+        """Registered customers with a non-null segment; empty when the table is absent."""
         raw = self.raw.get("segment_assignments")
-        return None if raw is None else nz.segment_members(raw, self.raw["customers"])
+        if raw is None:
+            return self.spark.createDataFrame([], "customer_id bigint, segment int")
+        return nz.segment_members(raw, self.raw["customers"])
 
     def most_common_name(self) -> str:
         """The customer name shared by most customers (ties: lowest in code-point order).

@@ -13,11 +13,18 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
-"""Writer and reader options: RFC 4180 quoting with doubled quotes, spaces kept,
-null as an empty unquoted field and the empty string as ``""``."""
+"""Writer options: RFC 4180 quoting with doubled quotes and spaces kept; null is
+written as an empty unquoted field and the empty string as ``""``."""
+
+CSV_READ_OPTIONS = {
+    **CSV_OPTIONS,
+    "multiLine": "true",
+    "nullValue": "\u0000",
+}
+"""Reader options matching :data:`CSV_OPTIONS`. Only an empty *unquoted* field
+means null: the parser hands such fields over as the null marker, while a
+quoted empty field stays the empty string."""
 
 
 def run_stamp(now: datetime | None = None) -> str:
@@ -39,4 +46,4 @@ def export_csv(df: DataFrame, folder: str, prefix: str, stamp: str | None = None
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export written by :func:`export_csv` with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

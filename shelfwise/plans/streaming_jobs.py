@@ -17,13 +17,16 @@ from shelfwise.plans.queries import Sources, job_folder
 from shelfwise.streaming import incremental as inc
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, *mergers) -> int | None:
-    base = job_folder(spark, data_dir, f"streaming_{name}")
-    return inc.run_incremental(spark, inc.purchase_stream(spark, data_dir), base, inc.combine(*mergers))
+STATE_LAYOUT = "v1"
+"""Layout version of stored streaming state; a new layout starts from a new folder."""
 
 
 def _base(spark: SparkSession, data_dir: str, name: str) -> str:
-    return job_folder(spark, data_dir, f"streaming_{name}")
+    return f"{job_folder(spark, data_dir, f'streaming_{name}')}/{STATE_LAYOUT}"
+
+
+def _run(spark: SparkSession, data_dir: str, name: str, *mergers) -> int | None:
+    return inc.run_incremental(spark, inc.purchase_stream(spark, data_dir), _base(spark, data_dir, name), inc.combine(*mergers))
 
 
 def streaming_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

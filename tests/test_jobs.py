@@ -123,3 +123,32 @@ def test_missing_segment_table_means_global_only(spark, tmp_path):
     assert {r["method"] for r in got.collect()} == {"global"}
     assert nz.normalize_customers(fx.raw_customers).count() == len(CUSTOMERS)
     assert len(PRODUCTS) == 6
+
+
+def test_read_warehouse_skips_missing_tables(spark):
+    from shelfwise.sources.tables import read_warehouse
+
+    fx = Fixture(spark)
+    target = _fresh()
+    jobs.build_warehouse(spark, fx.raw, target)
+    tables = read_warehouse(spark, target, ["customer_spend", "customer_segments"])
+    assert list(tables) == ["customer_spend"]
+    assert tables["customer_spend"].count() == 4
+
+
+def test_sql_over_warehouse_with_parameters(spark):
+    from shelfwise.plans.sql import run_sql, warehouse_views
+
+    fx = Fixture(spark)
+    query = "SELECT customer_id, total_spend FROM customer_spend WHERE total_spend > :floor"
+    got = run_sql(spark, warehouse_views(fx.raw), query, {"floor": 500}).collect()
+    assert sorted(r["customer_id"] for r in got) == [2, 3]
+
+
+def test_wide_matrix_zero_fills(spark):
+    from shelfwise.operators import warehouse
+
+    fx = Fixture(spark)
+    wide = warehouse.customer_product_matrix_wide(warehouse.customer_product_matrix(fx.purchases), [0, 3, 5])
+    rows = {r["customer_id"]: (r["0"], r["3"], r["5"]) for r in wide.collect()}
+    assert rows == {1: (2.5, 0.0, 0.0), 2: (1.0, 1.0, 0.0), 3: (0.0, 5.0, 0.0), 4: (0.0, 1.0, 0.0)}

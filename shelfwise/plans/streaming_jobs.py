@@ -17,7 +17,7 @@ from shelfwise.plans.queries import Sources, job_folder
 from shelfwise.streaming import incremental as inc
 
 
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 """Layout version of stored streaming state; a new layout starts from a new folder."""
 
 

@@ -40,12 +40,29 @@ from shelfwise.streaming.store import BatchMarker, SlotTable
 Merge = Callable[[DataFrame, int], None]
 
 
+def _collapse_copies(batches):
+    """Keep the first row of each purchase id within one input partition."""
+    seen: set[int] = set()
+    for batch in batches:
+        fresh = batch.drop_duplicates(subset="purchase_id")
+        fresh = fresh[~fresh["purchase_id"].isin(seen)]
+        seen.update(int(i) for i in fresh["purchase_id"])
+        yield fresh
+
+
 def purchase_stream(spark: SparkSession, source_dir: str, file_glob: str = "purchases.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed, de-duplicated stream of purchases from the files in ``source_dir``."""
+    """Typed, de-duplicated stream of purchases from the files in ``source_dir``.
+
+    Copies are first collapsed within each input partition (a stateless step,
+    so a purchase delivered many times sends at most one row per partition to
+    the shuffle), then removed across partitions and batches by the stateful
+    ``dropDuplicates``.
+    """
     reader = spark.readStream.schema(RAW_PURCHASES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return type_purchases(reader.parquet(source_dir)).dropDuplicates(["purchase_id"])
+    typed = type_purchases(reader.parquet(source_dir))
+    return typed.mapInPandas(_collapse_copies, typed.schema).dropDuplicates(["purchase_id"])
 
 
 def run_incremental(spark: SparkSession, stream: DataFrame, job_dir: str, merge: Merge) -> int | None:

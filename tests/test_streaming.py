@@ -160,3 +160,26 @@ def test_replayed_batch_leaves_same_tables(spark):
     counts.merge(second, 1)  # the same batch replayed after a stop
     assert_same_rows(spark_frame(counts.result(1)), once)
     assert_same_rows(once, spark_frame(warehouse.customer_purchase_counts(fx.purchases)))
+
+
+def test_purchase_delivered_many_times_counts_once(spark):
+    from datetime import datetime
+
+    folder = tempfile.mkdtemp(prefix="shelfwise-copies-test-")
+    base = tempfile.mkdtemp(prefix="shelfwise-copies-job-")
+    row = {"purchase_id": 1, "customer_id": 7, "product_id": 3, "purchase_date": "2024-01-01", "quantity": 2, "unit_price": 10.0, "recorded_at": datetime(2024, 1, 1)}
+    other = {**row, "purchase_id": 2, "product_id": 4}
+    for i in range(3):
+        rows = [row] * 400 + ([other] if i == 2 else [])
+        table = pa.Table.from_pylist(rows, schema=pa.schema([
+            ("purchase_id", pa.int64()), ("customer_id", pa.int64()), ("product_id", pa.int64()), ("purchase_date", pa.string()),
+            ("quantity", pa.int64()), ("unit_price", pa.float64()), ("recorded_at", pa.timestamp("us", tz="UTC")),
+        ]))
+        pq.write_table(table, os.path.join(folder, f"purchases_{i:03d}.parquet"))
+        time.sleep(0.05)
+    counts = inc.CustomerCounts(spark, base)
+    spend = inc.CustomerSpend(spark, base)
+    stream = inc.purchase_stream(spark, folder, file_glob="purchases_*.parquet", max_files_per_trigger=1)
+    last = inc.run_incremental(spark, stream, base, inc.combine(counts, spend))
+    assert [tuple(r) for r in counts.result(last).collect()] == [(7, 2)]
+    assert str(spend.result(last).first()["total_spend"]) == "40.00"

@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -365,18 +367,26 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.segmentation_job(spark, src.raw, job_folder(spark, data_dir, "segmentation"))
 
 
-def apply_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label buyers with the stored model of this data (fitted and stored first if absent)."""
-    src = Sources(spark, data_dir)
-    target = job_folder(spark, data_dir, "segment_model")
+def stored_segment_model(spark: SparkSession, data_dir: str) -> segmentation.SegmentModel:
+    """The model stored by :func:`segmentation_job` for this data.
+
+    When none is stored yet, the same fit (k = 4, 10 restarts, seed 42) is run
+    and its scaler, centroids and model are stored in that job's folder.
+    """
+    target = job_folder(spark, data_dir, "segmentation")
     try:
-        model = jobs.load_segment_model(spark, target)
-    except Exception:
-        features = segmentation.build_features(src.purchases)
-        _, fitted = segmentation.fit_segments(features, src.customers)
+        return jobs.load_segment_model(spark, target)
+    except (AnalysisException, Py4JJavaError):
+        src = Sources(spark, data_dir)
+        _, fitted = segmentation.fit_segments(segmentation.build_features(src.purchases), src.customers)
         jobs.save_segment_model(fitted, target)
-        model = jobs.load_segment_model(spark, target)
-    return segmentation.apply_segments(src.purchases, model.scaler, model.centers)
+        return jobs.load_segment_model(spark, target)
+
+
+def apply_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label current buyers with the stored segmentation model, without refitting."""
+    model = stored_segment_model(spark, data_dir)
+    return segmentation.apply_segments(Sources(spark, data_dir).purchases, model.scaler, model.centers)
 
 
 def recommend_with_fresh_segments(spark: SparkSession, data_dir: str) -> DataFrame:

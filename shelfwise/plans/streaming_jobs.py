@@ -11,9 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import segmentation
-from shelfwise.plans import jobs
-from shelfwise.plans.queries import Sources, job_folder
+from shelfwise.plans.queries import Sources, job_folder, stored_segment_model
 from shelfwise.streaming import incremental as inc
 
 
@@ -82,16 +80,8 @@ def streaming_co_purchase_scores(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def streaming_apply_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers' segments from the stored model of this data, kept current from the stream."""
-    src = Sources(spark, data_dir)
-    model_dir = job_folder(spark, data_dir, "segment_model")
-    try:
-        model = jobs.load_segment_model(spark, model_dir)
-    except Exception:
-        features = segmentation.build_features(src.purchases)
-        _, fitted = segmentation.fit_segments(features, src.customers)
-        jobs.save_segment_model(fitted, model_dir)
-        model = jobs.load_segment_model(spark, model_dir)
+    """Buyers' segments from the stored segmentation model, kept current from the stream."""
+    model = stored_segment_model(spark, data_dir)
     merger = inc.SegmentLabels(spark, _base(spark, data_dir, "apply_segment_model"), model.scaler, model.centers)
     return merger.result(_run(spark, data_dir, "apply_segment_model", merger))
 

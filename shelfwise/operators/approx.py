@@ -30,6 +30,11 @@ from shelfwise.operators.reports import DEFAULT_PAIR_BLOCK, pair_scores
 
 
 def _misra_gries(k: int):
+    """Task function keeping a Misra-Gries summary of ``k`` counters per partition.
+
+    Built by a factory so that it is shipped to executors by value.
+    """
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict[int, int] = {}
         for batch in batches:

@@ -164,6 +164,12 @@ def co_purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.co_purchased_pairs(src.purchases, src.products)
 
 
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, units, buyers and exact revenue per catalog category."""
+    src = Sources(spark, data_dir)
+    return reports.category_revenue(src.purchases, src.products)
+
+
 def city_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and share per city."""
     return reports.city_distribution(Sources(spark, data_dir).customers)

@@ -57,8 +57,10 @@ def test_category_summary_counts_unsold_products(fx):
 def test_co_purchase_scores_multiply_repeat_purchases(fx):
     expected = [(0, 1, 3), (0, 2, 1), (0, 3, 1), (1, 2, 1), (1, 3, 1), (2, 3, 1), (3, 4, 1)]
     assert rows(reports.co_purchase_scores(fx.purchases, fx.products), "product_a", "product_b", "score") == expected
-    # Splitting every customer into blocks of one product gives the same scores.
-    assert rows(reports.co_purchase_scores(fx.purchases, fx.products, block_size=1), "product_a", "product_b", "score") == expected
+    times = warehouse.pair_counts(fx.purchases).join(fx.products.select("product_id"), "product_id", "left_semi")
+    # Blocks of one product per customer, and products spread over tasks by buyer, give the same scores.
+    assert rows(reports._pair_scores_by_block(times, 1), "product_a", "product_b", "score") == expected
+    assert rows(reports._pair_scores_by_product(times, product_chunk=1), "product_a", "product_b", "score") == expected
 
 
 def test_city_distribution(fx):

@@ -42,3 +42,19 @@ def test_scan_reads_only_needed_columns(src):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "purchases.parquet" in line][0]
     assert "ReadSchema: struct<purchase_id:bigint,customer_id:bigint>" in scan
+
+
+def test_pair_scoring_paths_agree(spark, src):
+    from tests.conftest import assert_same_rows, spark_frame
+
+    times = warehouse.pair_counts(src.purchases).join(src.products.select("product_id"), "product_id", "left_semi")
+    by_product = spark_frame(reports._pair_scores_by_product(times))
+    assert_same_rows(spark_frame(reports._pair_scores_by_product(times, product_chunk=3)), by_product)
+    assert_same_rows(spark_frame(reports._pair_scores_by_block(times, 16)), by_product)
+
+
+def test_pairs_by_product_combine_without_shuffling_pairs(src):
+    times = warehouse.pair_counts(src.purchases).join(src.products.select("product_id"), "product_id", "left_semi")
+    plan = _plan(reports._pair_scores_by_product(times))
+    after_join = plan.split("BroadcastHashJoin")[0]
+    assert "Exchange" not in after_join

@@ -15,7 +15,7 @@ from shelfwise.plans.queries import Sources, job_folder, stored_segment_model
 from shelfwise.streaming import incremental as inc
 
 
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 """Layout version of stored streaming state; a new layout starts from a new folder."""
 
 
@@ -94,8 +94,11 @@ def streaming_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five warehouse aggregates kept current from the stream; returns customer spend."""
+    """Five warehouse aggregates kept current from the stream; returns customer spend.
+
+    The stored tables (customer totals, per-pair totals, product counts and
+    customers' top products) live under this job's folder.
+    """
     base = _base(spark, data_dir, "warehouse_refresh")
-    spend = inc.CustomerSpend(spark, base)
-    mergers = (spend, inc.CustomerCounts(spark, base), inc.ProductMatrix(spark, base), inc.TopProducts(spark, base), inc.ProductCounts(spark, base))
-    return spend.result(_run(spark, data_dir, "warehouse_refresh", *mergers))
+    merger = inc.WarehouseAggregates(spark, base)
+    return merger.customer_spend(_run(spark, data_dir, "warehouse_refresh", merger))

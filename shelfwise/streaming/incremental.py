@@ -467,3 +467,65 @@ def combine(*mergers) -> Merge:
             merger.merge(batch, batch_id)
 
     return merge
+
+
+CUSTOMER_TOTALS = T.StructType(
+    [T.StructField("customer_id", T.LongType()), T.StructField("total_spend", TOTAL), T.StructField("purchase_count", T.LongType())]
+)
+
+
+class WarehouseAggregates:
+    """Five warehouse aggregates kept from three grouped tables.
+
+    Spend and purchase count share one per-customer table; the mean-quantity
+    matrix and the top-product counts share one per-(customer, product) table
+    (its purchase count is ``times_bought``); product popularity has its own.
+    Each batch is therefore aggregated three times, not five, and the top
+    products of touched customers are recomputed from the stored pair table.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, n_top: int = 3):
+        self.n_top = n_top
+        self.customers = SlotTable(spark, f"{base}/customer_totals", CUSTOMER_TOTALS)
+        self.pairs = SlotTable(spark, f"{base}/pair_totals", QUANTITIES)
+        self.products = SlotTable(spark, f"{base}/product_counts", PRODUCT_COUNTS)
+        self.top = SlotTable(spark, f"{base}/customer_top_products", TOP_PRODUCTS)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        buyers = buyer_purchases(batch)
+        customer_delta = buyers.groupBy("customer_id").agg(
+            F.coalesce(F.sum(line_total()), F.lit(0).cast(TOTAL)).cast(TOTAL).alias("total_spend"),
+            F.count(F.lit(1)).alias("purchase_count"),
+        )
+        pair_delta = buyers.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("quantity_sum"), F.count(F.lit(1)).alias("purchases"))
+        product_delta = batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
+        self.customers.write(
+            batch_id, _sum_into(self.customers.before(batch_id), customer_delta, ["customer_id"], ["total_spend", "purchase_count"])
+        )
+        self.pairs.write(batch_id, _sum_into(self.pairs.before(batch_id), pair_delta, ["customer_id", "product_id"], ["quantity_sum", "purchases"]))
+        self.products.write(batch_id, _sum_into(self.products.before(batch_id), product_delta, ["product_id"], ["purchase_count"]))
+        touched = customer_delta.select("customer_id")
+        stored = self.pairs.at(batch_id).join(touched, "customer_id", "left_semi").withColumnRenamed("purchases", "times_bought")
+        fresh = top_n_per_group(stored, ["customer_id"], [F.desc("times_bought"), F.asc("product_id")], self.n_top)
+        fresh = fresh.select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "times_bought")
+        self.top.write(batch_id, _replace_keys(self.top.before(batch_id), fresh, touched, ["customer_id"]))
+
+    def customer_spend(self, batch_id: int | None) -> DataFrame:
+        return self.customers.at(batch_id).select("customer_id", "total_spend")
+
+    def customer_purchase_counts(self, batch_id: int | None) -> DataFrame:
+        return self.customers.at(batch_id).select("customer_id", "purchase_count")
+
+    def customer_product_matrix(self, batch_id: int | None) -> DataFrame:
+        return self.pairs.at(batch_id).select(
+            "customer_id", "product_id", (F.col("quantity_sum").cast("double") / F.col("purchases")).alias("mean_quantity")
+        )
+
+    def customer_top_products(self, batch_id: int | None) -> DataFrame:
+        return self.top.at(batch_id)
+
+    def product_popularity(self, batch_id: int | None, products: DataFrame) -> DataFrame:
+        catalog = products.select("product_id", "product_name", "category", "price")
+        return self.products.at(batch_id).join(catalog, "product_id", "left").select(
+            "product_id", "purchase_count", "product_name", "category", "price"
+        )

@@ -74,6 +74,7 @@ def streamed(spark, data_root):
         "scores": inc.CoPurchaseScores(spark, base, products, block_size=3),
         "labels": inc.SegmentLabels(spark, os.path.join(work, "labels"), model.scaler, model.centers),
         "ingest": inc.PurchaseIngest(spark, os.path.join(work, "ingest"), customers, products),
+        "warehouse": inc.WarehouseAggregates(spark, os.path.join(work, "warehouse")),
     }
     merge = inc.combine(*mergers.values())
     last = None
@@ -140,6 +141,16 @@ def test_segment_labels(streamed):
     _check(m["labels"].result(s["last"]), expected)
 
 
+def test_warehouse_aggregates(streamed):
+    m, s = streamed["mergers"], streamed
+    w, last = m["warehouse"], s["last"]
+    _check(w.customer_spend(last), warehouse.customer_spend(s["purchases"]))
+    _check(w.customer_purchase_counts(last), warehouse.customer_purchase_counts(s["purchases"]))
+    _check(w.customer_product_matrix(last), warehouse.customer_product_matrix(s["purchases"]))
+    _check(w.customer_top_products(last), warehouse.customer_top_products(s["purchases"]))
+    _check(w.product_popularity(last, s["products"]), warehouse.product_popularity(s["purchases"], s["products"]))
+
+
 def test_ingest_writes_each_purchase_once(streamed):
     m, s = streamed["mergers"], streamed
     _check(m["ingest"].result(s["last"]), quality.clean_purchases(s["purchases"], s["customers"], s["products"]))

@@ -25,11 +25,16 @@ from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import read_sources, write_tables
 
 
+JOB_LAYOUT = "4"
+"""Layout version of job folders (stored models, streaming state, outputs). A
+change to what jobs store bumps it, so no run resumes state of another layout."""
+
+
 def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Output folder of ``job`` run over ``data_dir``: one folder per job and input."""
+    """Output folder of ``job`` run over ``data_dir``: one folder per job, input and layout."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return f"{output_root(spark)}/{job}/{name}-{digest}"
+    return f"{output_root(spark)}/layout-{JOB_LAYOUT}/{job}/{name}-{digest}"
 
 
 class Sources:

@@ -96,15 +96,18 @@ def save_segment_model(model: segmentation.SegmentModel, target: str) -> None:
 
 
 def load_segment_model(spark: SparkSession, target: str) -> segmentation.SegmentModel:
-    """Reload what :func:`save_segment_model` stored."""
+    """Reload what :func:`save_segment_model` stored.
+
+    A fit with at most one cluster has no Spark K-means model; its centroid
+    table alone assigns labels.
+    """
     base = target.rstrip("/")
-    return segmentation.SegmentModel(
-        scaler=spark.read.parquet(table_path(base, "scaler")),
-        centers=spark.read.parquet(table_path(base, "centers")),
-        kmeans=KMeansModel.load(f"{base}/kmeans_model"),
-        label_map=spark.read.parquet(table_path(base, "label_map")),
-        cost=float("nan"),
-    )
+    scaler = spark.read.parquet(table_path(base, "scaler"))
+    centers = spark.read.parquet(table_path(base, "centers"))
+    label_map = spark.read.parquet(table_path(base, "label_map"))
+    single_cluster = label_map.count() <= 1
+    kmeans = None if single_cluster else KMeansModel.load(f"{base}/kmeans_model")
+    return segmentation.SegmentModel(scaler=scaler, centers=centers, kmeans=kmeans, label_map=label_map, cost=float("nan"))
 
 
 def segmentation_job(

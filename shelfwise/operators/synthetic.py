@@ -30,9 +30,9 @@ _FAMILY = ["García", "Rojas", "Díaz", "Torres", "Vargas", "Castro", "Ortiz", "
 
 
 def _draw(seed: int, row_id: Column | str, field: str, modulus: Column | int) -> Column:
-    """Uniform whole number in ``[0, modulus)`` for one field of one row."""
+    """Uniform whole number in ``[0, modulus)`` for one field of one row (0 if ``modulus`` < 1)."""
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
-    m = modulus if isinstance(modulus, Column) else F.lit(modulus)
+    m = F.greatest(modulus if isinstance(modulus, Column) else F.lit(modulus), F.lit(1))
     return F.pmod(F.xxhash64(F.lit(seed), rid, F.lit(field)), m)
 
 

@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import line_total
+from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from shelfwise.functions.ranking import global_rank, top_n_per_group
+from shelfwise.functions.stash import stash
 from shelfwise.operators import quality, segmentation
 from shelfwise.operators.normalize import type_purchases
 from shelfwise.operators.warehouse import buyer_purchases
@@ -336,13 +338,17 @@ class CoPurchaseScores:
     For a touched customer whose count of product ``a`` rises from ``t_a`` to
     ``t'_a``, every pair ``{a, b}`` of that customer's products changes by
     ``t'_a t'_b - t_a t_b``. Only pairs with at least one changed product are
-    enumerated; a customer with many products is split into blocks of
-    ``block_size`` products so no single task enumerates all of them.
+    enumerated. When the touched customers' rows pass the measured broadcast
+    bound, changed rows partitioned by product probe a broadcast of them;
+    otherwise customers are joined with themselves and a customer with many
+    products is split into blocks of ``block_size`` products, so no single
+    task enumerates all of them.
     """
 
-    def __init__(self, spark: SparkSession, base: str, products: DataFrame, block_size: int = 2048):
+    def __init__(self, spark: SparkSession, base: str, products: DataFrame, block_size: int = 512, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
         self.products = products
         self.block_size = block_size
+        self.broadcast_rows = broadcast_rows
         self.pairs = SlotTable(spark, f"{base}/catalog_pair_counts", PAIRS)
         self.scores = SlotTable(spark, f"{base}/scores", SCORES)
 
@@ -367,6 +373,34 @@ class CoPurchaseScores:
                 F.col("_delta").isNotNull().alias("_changed"),
             )
         )
+        current = stash(current, "touched_pairs")
+        if fits_broadcast(current, max_rows=self.broadcast_rows):
+            change = self._change_by_product(current)
+        else:
+            change = self._change_by_block(current)
+        merged = _sum_into(self.scores.before(batch_id), change, ["product_a", "product_b"], ["score"]).filter(F.col("score") > 0)
+        self.scores.write(batch_id, merged)
+
+    @staticmethod
+    def _change_terms(pairs: DataFrame) -> DataFrame:
+        kept = pairs.filter((F.col("_a") != F.col("_b")) & (~F.col("_changed_b") | (F.col("_a") < F.col("_b"))))
+        return kept.groupBy(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b")).agg(
+            F.sum(F.col("_new_a") * F.col("_new_b") - F.col("_old_a") * F.col("_old_b")).alias("score")
+        )
+
+    def _change_by_product(self, current: DataFrame) -> DataFrame:
+        """Changed rows partitioned by product probe a broadcast of the touched customers' rows."""
+        parts = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probe = current.filter("_changed").select(
+            "customer_id", F.col("product_id").alias("_a"), F.col("_new").alias("_new_a"), F.col("_old").alias("_old_a")
+        ).repartition(parts, "_a")
+        build = current.select(
+            "customer_id", F.col("product_id").alias("_b"), F.col("_new").alias("_new_b"), F.col("_old").alias("_old_b"), F.col("_changed").alias("_changed_b")
+        )
+        return self._change_terms(probe.join(F.broadcast(build), "customer_id"))
+
+    def _change_by_block(self, current: DataFrame) -> DataFrame:
+        """Touched customers joined with themselves, customers with many products split into blocks."""
         degree = current.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_degree"))
         blocked = (
             current.join(degree, "customer_id")
@@ -391,14 +425,7 @@ class CoPurchaseScores:
             F.col("_old").alias("_old_b"),
             F.col("_changed").alias("_changed_b"),
         )
-        pairs = changed.join(everyone, ["customer_id", "_block_a", "_block_b"]).filter(
-            (F.col("_a") != F.col("_b")) & (~F.col("_changed_b") | (F.col("_a") < F.col("_b")))
-        )
-        change = pairs.groupBy(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b")).agg(
-            F.sum(F.col("_new_a") * F.col("_new_b") - F.col("_old_a") * F.col("_old_b")).alias("score")
-        )
-        merged = _sum_into(self.scores.before(batch_id), change, ["product_a", "product_b"], ["score"]).filter(F.col("score") > 0)
-        self.scores.write(batch_id, merged)
+        return self._change_terms(changed.join(everyone, ["customer_id", "_block_a", "_block_b"]))
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.scores.at(batch_id)

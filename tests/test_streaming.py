@@ -71,7 +71,8 @@ def streamed(spark, data_root):
         "top": inc.TopProducts(spark, base),
         "history": inc.PurchaseHistory(spark, base, products),
         "ranking": inc.SegmentRanking(spark, base, members, products),
-        "scores": inc.CoPurchaseScores(spark, base, products, block_size=3),
+        "scores": inc.CoPurchaseScores(spark, base, products),
+        "scores_by_block": inc.CoPurchaseScores(spark, os.path.join(work, "blocks"), products, block_size=3, broadcast_rows=0),
         "labels": inc.SegmentLabels(spark, os.path.join(work, "labels"), model.scaler, model.centers),
         "ingest": inc.PurchaseIngest(spark, os.path.join(work, "ingest"), customers, products),
         "warehouse": inc.WarehouseAggregates(spark, os.path.join(work, "warehouse")),
@@ -132,7 +133,9 @@ def test_segment_ranking(streamed):
 
 def test_co_purchase_scores(streamed):
     m, s = streamed["mergers"], streamed
-    _check(m["scores"].result(s["last"]), reports.co_purchase_scores(s["purchases"], s["products"]))
+    expected = reports.co_purchase_scores(s["purchases"], s["products"])
+    _check(m["scores"].result(s["last"]), expected)
+    _check(m["scores_by_block"].result(s["last"]), expected)
 
 
 def test_segment_labels(streamed):

@@ -429,16 +429,14 @@ def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- synthetic data ------------------------------------------------------------------------
 
 
-def generate_purchases(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Stand-in purchase log as long as the stored one, drawn from the stored register and catalog.
+def generate_purchases(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
+    """``n`` stand-in purchases drawn from the stored register and catalog.
 
-    The end date is the latest stored purchase date, so the stand-in covers
-    the same kind of period.
+    The whole register and catalog are numbered to draw from, and the period
+    ends at the latest stored purchase date.
     """
     src = Sources(spark, data_dir)
-    stored = src.raw["purchases"]
-    n = stored.count()
-    last = stored.select(F.max(F.to_date("purchase_date"))).first()[0]
+    last = src.raw["purchases"].select(F.max(F.to_date("purchase_date"))).first()[0]
     return synthetic.generate_purchases(src.customers, src.products, n=n, seed=seed, as_of=last)
 
 

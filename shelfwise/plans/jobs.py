@@ -12,6 +12,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stash import stash
 from shelfwise.operators import normalize as nz
 from shelfwise.operators import recommend as rec
 from shelfwise.operators import reports, segmentation, warehouse
@@ -72,10 +73,14 @@ REPORTS = ("top_products", "top_customers", "category_summary", "co_purchased_pa
 
 
 def report_suite(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Run the six reports with default parameters, write each; returns (report, row_count)."""
+    """Run the six reports with default parameters, write each; returns (report, row_count).
+
+    The typed, de-duplicated log is stored once and read by every report, so
+    the six report jobs do not each repeat the de-duplication shuffle.
+    """
     customers = nz.normalize_customers(raw["customers"])
     products = nz.normalize_products(raw["products"])
-    purchases = nz.normalize_purchases(raw["purchases"])
+    purchases = stash(nz.normalize_purchases(raw["purchases"]), "purchases")
     results = {
         "top_products": reports.top_products(purchases, products),
         "top_customers": reports.top_customers(customers, purchases),

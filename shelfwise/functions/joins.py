@@ -41,16 +41,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def join_bounded(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    store: bool = True,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it is measured to be small.
 
-    ``small`` is stored once, so measuring it does not compute it twice; it is
-    broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of data.
-    Beyond the bound the join is left to the planner (sort-merge, with
-    adaptive skew splitting for hot keys on ``big``).
+    With ``store`` (for a ``small`` that is costly to compute) it is stored
+    once, so measuring it does not compute it twice; a ``small`` read from a
+    stored table or built on the driver is measured as it is. It is broadcast
+    when it has at most ``max_rows`` rows and ``max_bytes`` of data. Beyond the
+    bound the join is left to the planner (sort-merge, with adaptive skew
+    splitting for hot keys on ``big``).
     """
-    stored = materialize(small)
+    stored = materialize(small) if store else small
     if fits_broadcast(stored, max_rows, max_bytes):
         return big.join(F.broadcast(stored), on, how)
     return big.join(stored, on, how)

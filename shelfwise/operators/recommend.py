@@ -120,9 +120,9 @@ def _first_unbought(targets: DataFrame, ranking: DataFrame, bought: DataFrame, p
 
     ``targets`` holds ``customer_id`` plus ``group_cols``; ``ranking`` holds
     ``group_cols``, ``rank``, ``product_id`` and ``score``. The ranking is kept
-    narrow for the join with every customer's rank prefix (it is broadcast
-    after a size check); product attributes are joined only to the ``n`` kept
-    rows per customer.
+    narrow for the join with every customer's rank prefix (it is read from a
+    stored ranking and broadcast after a size check); product attributes are
+    joined only to the ``n`` kept rows per customer.
     """
     degree = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
     upper = F.lit(n) + F.coalesce(F.col("_bought"), F.lit(0))
@@ -130,7 +130,7 @@ def _first_unbought(targets: DataFrame, ranking: DataFrame, bought: DataFrame, p
         "customer_id", *group_cols, F.explode(F.sequence(F.lit(1), upper.cast("int"))).alias("_candidate_rank")
     )
     narrow = ranking.select(*group_cols, F.col("rank").alias("_candidate_rank"), "product_id", "score")
-    candidates = join_bounded(prefix, narrow, [*group_cols, "_candidate_rank"])
+    candidates = join_bounded(prefix, narrow, [*group_cols, "_candidate_rank"], store=False)
     unbought = candidates.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     first = top_n_per_group(unbought, ["customer_id"], [F.asc("_candidate_rank")], n)
     return first.join(_attributes(products), "product_id").select(
@@ -195,6 +195,23 @@ def recommend(targets: DataFrame, members: DataFrame | None, products: DataFrame
     return chosen.filter(F.col("_prefer") == F.col("_best")).select(*RECOMMENDATION_COLUMNS)
 
 
+def recommendation_coverage(customers: DataFrame, members: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per segment (null for customers without one): customers, and how many get segment, global or no recommendations.
+
+    ``recommendations`` is the output of :func:`recommend`, whose method is
+    one per customer; it is reduced to one row per customer (at most ``n``
+    rows each, combined on the map side) before joining the register.
+    """
+    methods = recommendations.groupBy("customer_id").agg(F.min("method").alias("method"))
+    per_customer = customers.select("customer_id").join(members, "customer_id", "left").join(methods, "customer_id", "left")
+    return per_customer.groupBy(F.col("segment").cast("int").alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("method") == SEGMENT).alias("segment_method"),
+        F.count_if(F.col("method") == GLOBAL).alias("global_method"),
+        F.count_if(F.col("method").isNull()).alias("no_recommendation"),
+    )
+
+
 _RECOMMEND_SQL = """
 , bought AS (SELECT DISTINCT customer_id, product_id FROM typed_purchases WHERE customer_id IS NOT NULL)
 , pop AS (
@@ -248,3 +265,16 @@ SELECT * FROM recs WHERE customer_id IN (
 )
 """
 """Recommendations of the customers sharing the most common name."""
+
+RECOMMENDATION_COVERAGE_SQL = TYPED_SOURCES_SQL + _RECOMMEND_SQL + """
+, methods AS (SELECT customer_id, min(method) AS method FROM recs GROUP BY customer_id)
+SELECT CAST(s.segment AS INTEGER) AS segment, count(*) AS customers,
+       count(*) FILTER (WHERE m.method = 'segment') AS segment_method,
+       count(*) FILTER (WHERE m.method = 'global') AS global_method,
+       count(*) FILTER (WHERE m.method IS NULL) AS no_recommendation
+FROM typed_customers c
+LEFT JOIN typed_segments s ON c.customer_id = s.customer_id
+LEFT JOIN methods m ON c.customer_id = m.customer_id
+GROUP BY s.segment
+"""
+"""How many customers of each segment get segment, global or no recommendations."""

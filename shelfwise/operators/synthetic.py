@@ -95,5 +95,5 @@ def generate_purchases(customers: DataFrame, products: DataFrame, n: int = 10_00
         (_draw(seed, "id", "quantity", 5) + 1).alias("quantity"),
     )
     with_customer = draws.join(customer_numbers, "_customer_number")
-    with_product = join_bounded(with_customer, product_numbers, "_product_number")
+    with_product = join_bounded(with_customer, product_numbers, "_product_number", store=False)
     return with_product.select("purchase_id", "customer_id", "product_id", "purchase_date", "quantity", "unit_price")

@@ -304,6 +304,13 @@ def recommend_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(src.customers, src.segments, src.products, src.purchases)
 
 
+def segment_recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each segment get segment, global or no recommendations."""
+    src = Sources(spark, data_dir)
+    recs = recommend.recommend(src.customers, src.segments, src.products, src.purchases)
+    return recommend.recommendation_coverage(src.customers, src.segments, recs)
+
+
 def recommend_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations of the customers sharing the most common name."""
     src = Sources(spark, data_dir)

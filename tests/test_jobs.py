@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfwise.operators import normalize as nz
 from shelfwise.operators import recommend as rec
 from shelfwise.plans import jobs
-from shelfwise.sources.export import read_export
 from tests.conftest import assert_same_rows, spark_frame
 from tests.fixture import CUSTOMERS, PRODUCTS, PURCHASES, Fixture
 

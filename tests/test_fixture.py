@@ -154,3 +154,18 @@ def test_no_purchases(spark):
 def test_copies_count_once(spark):
     fx = Fixture(spark, purchases=PURCHASES + [PURCHASES[0], PURCHASES[0]])
     assert rows(warehouse.customer_purchase_counts(fx.purchases), "customer_id", "purchase_count")[0] == (1, 3)
+
+
+def test_name_lookup_is_exact_across_unicode_forms(spark):
+    # Names made up for the test: the same name composed, decomposed and with a trailing space.
+    people = [
+        (1, "José", "a@example.com", "Cali", "2023-06-01"),
+        (2, "José", "b@example.com", "Cali", "2023-06-01"),
+        (3, "José ", "c@example.com", "Cali", "2023-06-01"),
+        (4, "José", "d@example.com", "Cali", "2023-06-01"),
+    ]
+    fx = Fixture(spark, customers=people)
+    got = sorted(r["customer_id"] for r in cust.customer_lookup_by_name(fx.customers, fx.purchases, "José").collect())
+    assert got == [1, 4]
+    recs = rec.recommend(cust.customers_named(fx.customers, "José"), fx.members, fx.products, fx.purchases)
+    assert {r["customer_id"] for r in recs.collect()} == {2}

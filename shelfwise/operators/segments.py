@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.joins import join_bounded
+from shelfwise.functions.stash import stash
 from shelfwise.functions.ranking import top_n_per_group
 from shelfwise.operators.customers import _PROFILES_SQL, customer_profiles
 from shelfwise.operators.normalize import TYPED_SOURCES_SQL
@@ -74,9 +75,11 @@ SELECT segment, rank, city, customer_count FROM (
 def customer_overview(customers: DataFrame, purchases: DataFrame, members: DataFrame | None) -> DataFrame:
     """Profile of every customer with segment, segment size and segment mean spend.
 
-    Customers without a segment get nulls for the three segment columns.
+    Customers without a segment get nulls for the three segment columns. The
+    profiles are stored once and feed both the per-segment figures and the
+    rows, so the purchase log is aggregated once.
     """
-    profiles = customer_profiles(customers, purchases)
+    profiles = stash(customer_profiles(customers, purchases), "profiles")
     if members is None:
         return profiles.select(
             "*",

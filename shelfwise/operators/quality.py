@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import utc_day
 from shelfwise.functions.joins import join_bounded
+from shelfwise.functions.stash import stash
 from shelfwise.operators.normalize import TYPED_SOURCES_SQL, normalize_purchases
 from shelfwise.operators.reports import top_products
 from shelfwise.operators.warehouse import buyer_purchases
@@ -120,21 +121,31 @@ def purchase_quality_report(raw_purchases: DataFrame, customers: DataFrame, prod
     """Counts of stored rows, purchases, copies, guest, orphan, unpriced and late purchases.
 
     ``late`` means the UTC date of ``recorded_at`` is after ``purchase_date``.
-    Every check is listed, with 0 when nothing matches. Orphan counts come
-    from per-customer and per-product purchase counts joined with the
-    register and catalog, so no join sees more than one row per id.
+    Every check is listed, with 0 when nothing matches. The log is
+    de-duplicated and aggregated once, per (customer, product) with the
+    counts every check needs, and stored; orphan counts then join
+    per-customer and per-product sums with the register and catalog, so no
+    join sees more than one row per id.
     """
     typed = normalize_purchases(raw_purchases)
     stored_rows = raw_purchases.select(F.count(F.lit(1))).scalar()
-    per_customer = typed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = stash(
+        typed.groupBy("customer_id", "product_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("unit_price").isNull()).alias("n_unpriced"),
+            F.count_if(utc_day("recorded_at") > F.unix_date("purchase_date")).alias("n_late"),
+        ),
+        "quality_pairs",
+    )
+    per_customer = pairs.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.sum("n").alias("n"))
     unknown_customer = per_customer.join(customers.select("customer_id"), "customer_id", "left_anti").select(F.sum("n")).scalar()
-    per_product = typed.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_product = pairs.groupBy("product_id").agg(F.sum("n").alias("n"))
     unknown_product = per_product.join(products.select("product_id"), "product_id", "left_anti").select(F.sum("n")).scalar()
-    counts = typed.agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("unit_price").isNull()).alias("null_unit_price"),
-        F.count_if(utc_day("recorded_at") > F.unix_date("purchase_date")).alias("late"),
+    counts = pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("purchases"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("n"))), F.lit(0)).alias("null_customer"),
+        F.coalesce(F.sum("n_unpriced"), F.lit(0)).alias("null_unit_price"),
+        F.coalesce(F.sum("n_late"), F.lit(0)).alias("late"),
     ).select(
         stored_rows.alias("rows"),
         "purchases",

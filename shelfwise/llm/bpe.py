@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_PIECES = 8_000_000
+IDS = T.ArrayType(T.IntegerType())
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+BLOCK_PIECES = 4_000_000
+ROWS = 1_000
+"""Pieces that are encoded together, and documents that are written out together."""
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 
@@ -63,7 +67,7 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, -1 for those that never merge."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((left >= 0) & (right >= 0) & (self.keys[at] == keys), self.rank[at], -1)
 
@@ -74,29 +78,26 @@ def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
     sizes = pa.compute.binary_length(pieces).to_numpy()
     begins = np.cumsum(sizes) - sizes + np.arange(len(sizes)) + 1
     # one token for each byte, with a gap before, between and after the pieces
-    token = np.full(len(data) + len(sizes) + 1, -1)
+    token = np.full(len(data) + len(sizes) + 1, -1, np.int32)
     token[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes) + 1] = vocabulary.byte_ids[data]
     for text, i in vocabulary.special.items():
         at = pa.compute.index(pieces, text).as_py()
         if at >= 0:
             token[begins[at] : begins[at] + sizes[at]] = -1
             token[begins[at]] = i
-    after = np.arange(1, len(token) + 1)
-    before = np.arange(-1, len(token) - 1)
+    after = np.arange(1, len(token) + 1, dtype=np.int32)
+    before = np.arange(-1, len(token) - 1, dtype=np.int32)
 
     ranks = vocabulary.ranks(token[:-1], token[1:])
-    places = np.flatnonzero(ranks >= 0)
+    places = np.flatnonzero(ranks >= 0).astype(np.int32)
     places = places[np.argsort(ranks[places], kind="stable")]
     active, cuts = np.unique(ranks[places], return_index=True)
     index: dict[int, list] = {r: [places[a:b]] for r, a, b in zip(active.tolist(), cuts, [*cuts[1:], len(places)], strict=True)}
-    added: dict[int, list[int]] = {}
     queue = active.tolist()
     while queue:
         rank = heapq.heappop(queue)
-        at = np.array(added.pop(rank, []), np.int64)
-        if rank in index:
-            at = np.concatenate([*index.pop(rank), at])
-        at = np.unique(at)
+        at = np.sort(np.concatenate(index.pop(rank)))
+        at = at[np.r_[True, at[1:] != at[:-1]]]
         left, right = vocabulary.left[rank], vocabulary.right[rank]
         at = at[(token[at] == left) & (token[after[at]] == right)]
         if left == right and len(at) > 1 and (after[at[:-1]] == at[1:]).any():
@@ -116,14 +117,16 @@ def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
         before[following] = at
         first = np.concatenate([before[at], at])
         found = vocabulary.ranks(token[first], token[after[first]])
-        some = found >= 0
-        for r, p in zip(found[some].tolist(), first[some].tolist(), strict=True):
-            if r in added:
-                added[r].append(p)
+        some = np.flatnonzero(found >= 0)
+        some = some[np.argsort(found[some], kind="stable")]
+        found, first = found[some], first[some]
+        cuts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
+        for r, a, b in zip(found[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(found)], strict=False):
+            if r in index:
+                index[r].append(first[a:b])
             else:
-                added[r] = [p]
-                if r not in index:
-                    heapq.heappush(queue, r)
+                index[r] = [first[a:b]]
+                heapq.heappush(queue, r)
     alive = token >= 0
     passed = np.r_[0, np.cumsum(alive)]
     return token[alive].astype(np.int32), np.r_[passed[begins], passed[-1]]
@@ -136,31 +139,25 @@ def _gather(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple
     return values[np.repeat(starts[:-1][chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], np.r_[0, ends]
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``token_ids`` (array of int) to every row; a null text has none.
-
-    ``tokenizer`` is the path of a byte-level BPE file, read once by the caller.
-    Special tokens that stand in a text are encoded as such; none are added.
-    Whole texts are encoded, however long. The input's columns stay.
-    """
-    vocabulary = Vocabulary(tokenizer)
-    columns = [c for c in docs.columns if c != "token_ids"]
+def encoder(vocabulary: Vocabulary, columns: list[str]) -> Step:
+    """Task function that replaces a last column of pieces by ``token_ids``."""
+
+    def finish(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = [b.column(b.num_columns - 1) for b in held]
+        coded = pa.chunked_array([x.flatten() for x in lists], pa.string()).dictionary_encode().unify_dictionaries()
+        ids, starts = encode_pieces(coded.chunk(0).dictionary, vocabulary) if len(coded) else (np.zeros(0, np.int32), np.zeros(1, np.int64))
+        codes = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
+        at = 0
+        for batch, pieces in zip(held, lists, strict=True):
+            ends = np.r_[0, np.cumsum(pieces.value_lengths().to_numpy())] + at
+            for low in range(0, batch.num_rows, ROWS):
+                own = ends[low : low + ROWS + 1]
+                tokens, passed = _gather(ids, starts, codes[own[0] : own[-1]])
+                out = pa.ListArray.from_arrays(pa.array(passed[own - own[0]].astype(np.int32)), pa.array(tokens))
+                yield pa.RecordBatch.from_arrays([*batch.slice(low, ROWS).columns[:-1], out], [*columns, "token_ids"])
+            at = ends[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finish(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lists = [b.column(b.num_columns - 1) for b in held]
-            coded = pa.chunked_array([x.flatten() for x in lists], pa.string()).dictionary_encode().unify_dictionaries()
-            ids, starts = encode_pieces(coded.chunk(0).dictionary, vocabulary) if coded.num_chunks and len(coded) else (np.zeros(0, np.int32), np.zeros(1, np.int64))
-            at = 0
-            codes = np.concatenate([c.indices.to_numpy() for c in coded.chunks]) if coded.num_chunks else np.zeros(0, np.int32)
-            for batch, pieces in zip(held, lists, strict=True):
-                sizes = pieces.value_lengths().to_numpy()
-                ends = np.r_[0, np.cumsum(sizes)]
-                tokens, passed = _gather(ids, starts, codes[at : at + ends[-1]])
-                at += ends[-1]
-                out = pa.ListArray.from_arrays(pa.array(passed[ends].astype(np.int32)), pa.array(tokens))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], out], [*columns, "token_ids"])
-
         held: list[pa.RecordBatch] = []
         pieces = 0
         for batch in batches:
@@ -172,19 +169,11 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         if held:
             yield from finish(held)
 
-    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(vocabulary.pattern()), F.lit(0))
-    schema = T.StructType([*[docs.schema[c] for c in columns], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    return docs.select(*columns, pieces.alias("_pieces")).mapInArrow(run, schema)
-
+    return run
 
-def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``: the text of ``token_ids``, special tokens included.
 
-    Bytes that are no valid UTF-8 become replacement characters. Null ids give an
-    empty text; an id beyond the vocabulary is an error.
-    """
-    vocabulary = Vocabulary(tokenizer)
-    columns = [c for c in tokens.columns if c != "decoded"]
+def decoder(vocabulary: Vocabulary, columns: list[str]) -> Step:
+    """Task function that adds ``decoded`` to batches with ``token_ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(b"".join(vocabulary.bytes), np.uint8)
@@ -201,4 +190,44 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
                 out = pa.array([whole[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], out], [*columns, "decoded"])
 
-    return tokens.mapInArrow(run, T.StructType([*[tokens.schema[c] for c in columns], T.StructField("decoded", T.StringType())]))
+    return run
+
+
+def with_pieces(docs: DataFrame, vocabulary: Vocabulary, columns: list[str]) -> DataFrame:
+    """The given columns and, last, the pieces of each text."""
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(vocabulary.pattern()), F.lit(0))
+    return docs.select(*columns, pieces.alias("_pieces"))
+
+
+def _schema(df: DataFrame, columns: list[str], **added: T.DataType) -> T.StructType:
+    return T.StructType([*[df.schema[c] for c in columns], *[T.StructField(name, kind) for name, kind in added.items()]])
+
+
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Add ``token_ids`` (array of int) to every row; a null text has none.
+
+    ``tokenizer`` is the path of a byte-level BPE file, read once by the caller.
+    Special tokens that stand in a text are encoded as such; none are added.
+    Whole texts are encoded, however long. The input's columns stay.
+    """
+    vocabulary = Vocabulary(tokenizer)
+    columns = [c for c in docs.columns if c != "token_ids"]
+    return with_pieces(docs, vocabulary, columns).mapInArrow(encoder(vocabulary, columns), _schema(docs, columns, token_ids=IDS))
+
+
+def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
+    """Add ``decoded``: the text of ``token_ids``, special tokens included.
+
+    Bytes that are no valid UTF-8 become replacement characters. Null ids give an
+    empty text; an id beyond the vocabulary is an error.
+    """
+    columns = [c for c in tokens.columns if c != "decoded"]
+    return tokens.mapInArrow(decoder(Vocabulary(tokenizer), columns), _schema(tokens, columns, decoded=T.StringType()))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``decoded`` of every row, in one Python process per task."""
+    vocabulary = Vocabulary(tokenizer)
+    forth, back = encoder(vocabulary, ["doc_id"]), decoder(vocabulary, ["doc_id", "token_ids"])
+    schema = _schema(docs, ["doc_id"], token_ids=IDS, decoded=T.StringType())
+    return with_pieces(docs, vocabulary, ["doc_id"]).mapInArrow(lambda batches: back(forth(batches)), schema)

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from shelfwise.llm.storage import stash
 
-from shelfwise.functions.stash import stash
 
 
 def _join_smallest(edges: DataFrame, forward: bool) -> DataFrame:

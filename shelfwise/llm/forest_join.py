@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stash import stash
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.near_links import link_items, shared_buckets
+from shelfwise.llm.storage import stash
 
 N = 5
 

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stash import stash
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.near_links import link_items, shared_buckets
+from shelfwise.llm.storage import stash
 
 RUN = 8
 BANDS, ROWS = 12, 5
@@ -54,7 +54,7 @@ def run_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
-    """Band keys (``bucket``) of each ``line`` with id ``item``.
+    """Band keys (``keys``) of each ``line`` with id ``item``, once per batch.
 
     All hashes of a line are dealt over as many bins as the signature has values,
     and each bin keeps its least; an empty bin borrows from the next full one. A
@@ -87,9 +87,10 @@ def band_keys(lines: DataFrame) -> DataFrame:
                     keys = (keys ^ least[:, r::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
                     keys ^= keys >> np.uint64(32)
                 keys += np.arange(BANDS, dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(item, BANDS))], ["bucket", "item"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(item), lists], ["item", "keys"])
 
-    return lines.select("item", "line").mapInArrow(sign, "bucket long, item long")
+    return lines.select("item", "line").mapInArrow(sign, "item long, keys array<long>")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -100,7 +101,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     lines = lines.select("doc_id", "at", F.xxhash64("line").alias("item"), "line")
-    shared = stash(shared_buckets(band_keys(lines)), "similar-lines")
+    keys = stash(band_keys(lines).dropDuplicates(["item"]), "band-keys")
+    shared = stash(shared_buckets(keys.select("item", F.explode("keys").alias("bucket"))), "similar-lines")
     texts = lines.select("item", "line").join(shared, "item").dropDuplicates(["item"])
     links = stash(link_items(texts, "line", run_sets, threshold).select(F.col("item").alias("a"), F.col("other").alias("b")), "line-links")
     classes = connected_components(links).select(F.col("node").alias("item"), "component")

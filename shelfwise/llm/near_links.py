@@ -38,7 +38,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
         F.sum(F.xxhash64("item", F.lit(1)).bitwiseAND(0xFFFFFFFFFF)).alias("sum2"),
     )
     groups = groups.filter(F.col("size") > 1)
-    met = dealt.join(groups, "bucket")
+    met = dealt.join(groups.hint("shuffle_hash"), "bucket")  # few buckets have two members; spares sorting all
     first = groups.groupBy("size", "sum", "sum2").agg(F.min("bucket").alias("first"))
     return (
         met.join(first, ["size", "sum", "sum2"])
@@ -86,8 +86,23 @@ def _meet(sets: Sets, earlier: Sets, blocks: np.ndarray, threshold: float) -> tu
     return counted.sum(axis=1), first
 
 
-def _starts(offsets: pa.Array) -> np.ndarray:
-    return offsets.to_numpy(zero_copy_only=False).astype(np.int64)
+def _pair(sets: Sets, earlier: Sets, threshold: float) -> tuple[int, bool]:
+    """As :func:`_meet` for two items: 1 if their link is new, and whether they are linked."""
+    (values, starts), (before, cuts) = sets, earlier
+    ordered = np.sort(values)
+    common = np.count_nonzero(ordered[1:] == ordered[:-1])
+    linked = common >= threshold * (len(values) - common) - 1e-4
+    return int(linked and not np.isin(before[: cuts[1]], before[cuts[1] :]).any()), bool(linked)
+
+
+def _cut(sets: Sets, a: int, b: int) -> Sets:
+    values, starts = sets
+    return values[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
+
+
+def _joined(parts: list[Sets]) -> Sets:
+    sizes = np.concatenate([np.diff(starts) for _, starts in parts])
+    return np.concatenate([values for values, _ in parts]), np.r_[0, np.cumsum(sizes)]
 
 
 def link_items(items: DataFrame, content: str, elements: Callable[[pa.Array], Sets], threshold: float) -> DataFrame:
@@ -110,42 +125,44 @@ def link_items(items: DataFrame, content: str, elements: Callable[[pa.Array], Se
     key = ["bucket", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def groups() -> Iterator[pa.Table]:
-            """Whole groups; the last one of a batch waits for the next batch."""
-            held: list[pa.RecordBatch] = []
+        def groups() -> Iterator[list[tuple]]:
+            """Each group in parts: one, or several where it spans batches."""
+            held: list[tuple] = []
+            last = None
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 ids = np.stack([batch.column(k).to_numpy() for k in key])
-                cuts = np.r_[0, np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1]
-                if held and any(held[-1].column(k)[-1].as_py() != batch.column(k)[0].as_py() for k in key):
-                    yield pa.Table.from_batches(held)
-                    held = []
+                before = batch.column("earlier")
+                earlier = before.flatten().to_numpy(), np.r_[0, np.cumsum(before.value_lengths().to_numpy())]
+                sets, item, block = elements(batch.column(content)), batch.column("item").to_numpy(), batch.column("block").to_numpy()
+                cuts = np.r_[0, np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1, batch.num_rows].tolist()
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    yield pa.Table.from_batches([*held, batch.slice(a, b - a)])
-                    held = []
-                held.append(batch.slice(cuts[-1]))
+                    if held and (a or last != ids[:, 0].tolist()):
+                        yield held
+                        held = []
+                    held.append((item[a:b], block[a:b], _cut(sets, a, b), _cut(earlier, a, b), ids[1, a] != ids[2, a]))
+                last = ids[:, -1].tolist()
             if held:
-                yield pa.Table.from_batches(held)
+                yield held
 
         def report(out: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["item", "other", "n_links"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out, strict=True)], ["item", "other", "n_links"])
 
         out: list[tuple] = []
-        for group in groups():
-            if group.num_rows < 2:
-                continue
-            group = group.combine_chunks()
-            item = group.column("item").to_numpy()
-            earlier = group.column("earlier").combine_chunks()
-            earlier = earlier.chunk(0) if isinstance(earlier, pa.ChunkedArray) else earlier
-            values = group.column(content).combine_chunks()
-            values = values.chunk(0) if isinstance(values, pa.ChunkedArray) else values
-            before = (earlier.flatten().to_numpy(), np.r_[0, np.cumsum(earlier.value_lengths().to_numpy())])
-            n, first = _meet(elements(values), before, group.column("block").to_numpy(), threshold)
-            some = (n > 0) | (first != np.arange(len(item)))
-            if some.any():
-                out.append((item[some], item[first[some]], n[some].astype(np.int64)))
+        for parts in groups():
+            item, block = (np.concatenate([p[i] for p in parts]) if len(parts) > 1 else parts[0][i] for i in (0, 1))
+            if len(item) < 2 or parts[0][4] and (block == block[0]).all():
+                continue  # nobody to meet, or a block whose partner is empty
+            sets, earlier = (_joined([p[i] for p in parts]) if len(parts) > 1 else parts[0][i] for i in (2, 3))
+            if len(item) == 2:
+                n, linked = _pair(sets, earlier, threshold)
+                if linked:
+                    out.append((item, item[::-1], [n, n]))
+            else:
+                n, first = _meet(sets, earlier, block, threshold)
+                some = (n > 0) | (first != np.arange(len(item)))
+                out.append((item[some], item[first[some]], n[some]))
             if len(out) >= 2000:
                 yield report(out)
                 out = []

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stash import stash
 from shelfwise.llm import spans as sp
+from shelfwise.llm.storage import stash
 
 LOCAL = "A-Za-z0-9._%+-"
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"

@@ -13,8 +13,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from shelfwise.llm.storage import stash
 
-from shelfwise.functions.stash import stash
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
@@ -183,5 +183,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     texts are never shuffled and repeated rows stay as they are.
     """
     model = fit_quality_model(stash(text_statistics(docs.select("lang", "source", "text")).drop("text"), "text-statistics"))
-    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "lang", "source", "text")
-    return judge(text_statistics(texts), model).filter("kept").select("row.*")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    judged = judge(text_statistics(docs.select(row.alias("row"), "lang", "source", "text")), model)
+    # a filter would be pushed below the statistics and compute them once for every mention
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))

@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stash import stash, stash_path
+from shelfwise.functions.stash import stash_path
 from shelfwise.llm import bpe, decontaminate, forest_join, license_scan, line_dedup, personal_data, quality_rules, secret_scan, training_order, url_rules
 from shelfwise.llm import spans as sp
+from shelfwise.llm.storage import stash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,8 +57,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.encode(docs, tokenizer_file()).select("doc_id", "token_ids")
-    decoded = bpe.decode(coded, tokenizer_file())
+    decoded = bpe.encode_and_decode(docs, tokenizer_file())
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

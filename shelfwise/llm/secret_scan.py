@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stash import stash
 from shelfwise.llm import spans as sp
+from shelfwise.llm.storage import stash
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stash import stash
-from shelfwise.llm.bpe import encode
+from shelfwise.llm.bpe import Vocabulary, encoder, with_pieces
+from shelfwise.llm.storage import shuffles_removed, stash
 
 ROUNDS = 6
 
@@ -46,8 +46,8 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def pack(tokens: DataFrame, length: int, end_token: int) -> DataFrame:
-    """Pack ``token_ids`` into records: ``part``, ``at``, ``record``.
+def pack(docs: DataFrame, tokenizer: str, length: int, end_token: int) -> DataFrame:
+    """Encode texts and pack their tokens into records: ``part``, ``at``, ``record``.
 
     Documents follow one another within a partition, each closed by ``end_token``;
     the partition's last sequence is filled up with it. Records are little-endian
@@ -81,10 +81,15 @@ def pack(tokens: DataFrame, length: int, end_token: int) -> DataFrame:
         if len(rest):
             yield records(np.concatenate([rest, np.full(length - len(rest), end_token, width)]))
 
-    return tokens.select(F.spark_partition_id().cast("long").alias("part"), "token_ids").mapInArrow(run, "part long, at long, record binary")
+    vocabulary = Vocabulary(tokenizer)
+    encoded = encoder(vocabulary, ["part"])
+    pieces = with_pieces(docs.select("text", F.spark_partition_id().cast("long").alias("part")), vocabulary, ["part"])
+    return pieces.mapInArrow(lambda batches: run(encoded(batches)), "part long, at long, record binary")
 
 
-def write_training_order(docs: DataFrame, tokenizer: str, folder: str, end_token: int, length: int = 1024, key: int = 1, shard_records: int = 32_768) -> DataFrame:
+def write_training_order(
+    docs: DataFrame, tokenizer: str, folder: str, end_token: int, length: int = 1024, key: int = 1, shard_records: int = 32_768, waves: int = 2
+) -> DataFrame:
     """Write all documents as shards and return their list.
 
     Shard ``s`` is the one file in ``folder``/shard=s and holds places ``s`` *
@@ -92,9 +97,10 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, end_token
     tokens and a line break, so place ``p`` begins at byte (``p`` mod
     ``shard_records``) * stride. The list has ``shard``, ``first_place``,
     ``records`` and ``stride``. ``folder`` must not exist yet. Packed sequences are
-    stored first, so a repeated task can't change what another one has read.
+    stored first, so a repeated task can't change what another one has read. Shards
+    are written in ``waves``, each of which shuffles only its part of the tokens.
     """
-    packed = stash(pack(encode(docs.select("text"), tokenizer), length, end_token), "sequences")
+    packed = stash(pack(docs, tokenizer, length, end_token), "sequences")
     parts = packed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))  # one row per partition
@@ -104,10 +110,12 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, end_token
     def place(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), count, key))
 
-    numbered = packed.join(offsets, "part").select(place(F.col("offset") + F.col("at")).alias("place"), "record")
+    numbered = packed.join(F.broadcast(offsets), "part").select(place(F.col("offset") + F.col("at")).alias("place"), "record")
     sharded = numbered.select(F.expr(f"place div {shard_records}").alias("shard"), "place", F.col("record").cast("string").alias("value"))
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "place")
-    ordered.select("shard", "value").write.partitionBy("shard").text(folder)
+    with shuffles_removed(docs.sparkSession):
+        for wave in range(waves):
+            part = sharded.filter(F.col("shard") % waves == wave).repartition("shard").sortWithinPartitions("shard", "place")
+            part.select("shard", "value").write.mode("append" if wave else "error").partitionBy("shard").text(folder)
     stride = length * (2 if end_token < 2**16 else 4) + 1
     shards = docs.sparkSession.range((count + shard_records - 1) // shard_records).select(F.col("id").alias("shard"), (F.col("id") * shard_records).alias("first_place"))
     return shards.select("*", F.least(F.lit(shard_records), F.lit(count) - F.col("first_place")).cast("long").alias("records"), F.lit(stride).alias("stride"))

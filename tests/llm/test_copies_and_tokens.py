@@ -56,12 +56,13 @@ def test_similar_documents_equal_all_pairs(spark):
 def test_a_group_above_the_block_size_keeps_all_links(spark, monkeypatch):
     from shelfwise.llm import near_links
 
-    monkeypatch.setattr(near_links, "BLOCK", 16)
     rng = random.Random(2)
     base = [f"w{i}" for i in range(300)]
-    texts = [edited(rng, base, 2) for _ in range(70)]
-    rows = forest_join.similar_documents(documents(spark, texts)).collect()
-    assert {(r.class_id, r.n_links) for r in rows} == {(0, 69)}
+    texts = [edited(rng, base, 2) for _ in range(40)]
+    for block in (1, 3, 16):
+        monkeypatch.setattr(near_links, "BLOCK", block)
+        rows = forest_join.similar_documents(documents(spark, texts)).collect()
+        assert {(r.class_id, r.n_links) for r in rows} == {(0, 39)}
 
 
 def test_repeated_lines_go_once(spark):

@@ -10,13 +10,14 @@ guarantee that every estimate ``f`` of a count ``c`` satisfies
 ``n``. A lower bound ``L`` on the n-th score comes from the exact scores of
 pairs among the most popular products; by Cauchy-Schwarz a pair's score is at
 most ``|a| |b|`` (norms of the products' per-customer count vectors), so only
-products with ``|a| * max|b| >= L`` are paired and only pairs with
-``|a| |b| >= L`` are kept. Surviving pairs are scored exactly, so estimates
+products with ``|a| * max|b| >= L`` are paired. Surviving pairs are scored exactly, so estimates
 have zero error and no customer is dropped or capped.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import math
 from collections.abc import Iterator
 
@@ -78,7 +79,7 @@ def approx_co_purchased_pairs(purchases: DataFrame, products: DataFrame, n: int
     """The ``n`` highest co-purchase pairs, scoring only pairs that can reach the top ``n``."""
     times = stash(bought_catalog_pairs(purchases, products), "times")
     norms = times.groupBy("product_id").agg(
-        F.sqrt(F.sum(F.col("times_bought") * F.col("times_bought"))).alias("_norm"),
+        F.sum(F.col("times_bought") * F.col("times_bought")).cast("decimal(19,0)").alias("_norm2"),
         F.sum("times_bought").alias("_popularity"),
     )
     norms = stash(norms, "norms")
@@ -90,8 +91,9 @@ def approx_co_purchased_pairs(purchases: DataFrame, products: DataFrame, n: int
         .agg(F.when(F.count(F.lit(1)) >= n, F.min("score")).otherwise(F.lit(1)))
         .first()[0]
     )
-    top_norm = norms.agg(F.max("_norm")).first()[0] or 0.0
-    keep = norms.filter(F.col("_norm") * F.lit(top_norm) >= F.lit(float(bound))).select("product_id")
+    # a score is at most the product of both norms; squares are whole numbers, so ties survive
+    top_norm2 = norms.agg(F.max("_norm2")).first()[0] or Decimal(0)
+    keep = norms.filter(F.col("_norm2") * F.lit(top_norm2) >= F.lit(Decimal(int(bound)) ** 2)).select("product_id")
     scores = pair_scores(times.join(keep, "product_id", "left_semi"), block_size)
     top = scores.orderBy(F.desc("score"), F.asc("product_a"), F.asc("product_b")).limit(n)
     return top.select(

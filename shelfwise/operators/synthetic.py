@@ -19,9 +19,8 @@ from shelfwise.functions.joins import join_bounded
 from shelfwise.functions.ranking import global_rank
 from shelfwise.functions.columns import money
 
-# Categories and cities of the original demo catalog and register.
-DEFAULT_CATEGORIES = ["Electrónicos", "Hogar", "Deportes", "Moda", "Libros", "Juguetes"]
-DEFAULT_CITIES = ["Bogotá", "Medellín", "Cali", "Barranquilla", "Cartagena", "Bucaramanga"]
+DEFAULT_CATEGORIES = ["Electronics", "Home", "Sports", "Fashion", "Books", "Toys", "Garden", "Grocery"]
+DEFAULT_CITIES = ["Port Amber", "Quillstead", "Novara Bay", "Elmsworth", "San Telur"]
 
 # Syllables for invented product words and person names.
 _SYLLABLES = ["ba", "ce", "di", "fo", "gu", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "zo", "ra", "lu"]

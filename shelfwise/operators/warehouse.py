@@ -44,12 +44,11 @@ def customer_product_matrix_wide(matrix: DataFrame, items: Sequence[int]) -> Dat
 
     ``items`` is required: a pivot that discovers its own values would need one
     column per catalog product. Column names are the product ids as text.
-    Customers with no purchase among ``items`` are not listed.
+    A buyer of none of ``items`` has a row of zeros.
     """
     items = [int(i) for i in items]
-    narrowed = matrix.filter(F.col("product_id").isin(items))
-    wide = narrowed.groupBy("customer_id").pivot("product_id", items).agg(F.first("mean_quantity"))
-    return wide.fillna(0.0, subset=[str(i) for i in items])
+    cells = [F.coalesce(F.max(F.when(F.col("product_id") == i, F.col("mean_quantity"))), F.lit(0.0)).alias(str(i)) for i in items]
+    return matrix.groupBy("customer_id").agg(*cells) if cells else matrix.select("customer_id").distinct()
 
 
 def enriched_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:

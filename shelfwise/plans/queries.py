@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import os
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +21,18 @@ from shelfwise.operators import normalize as nz
 from shelfwise.operators import approx, quality, recommend, reports, segmentation, segments, synthetic, warehouse
 from shelfwise.plans import jobs
 from shelfwise.session import ensure_checkpoint_dir, output_root
-from shelfwise.sources.tables import read_sources, write_tables
+from shelfwise.sources.tables import is_missing, read_sources, write_tables
 
 
-JOB_LAYOUT = "5"
+JOB_LAYOUT = "6"
 """Layout version of job folders (stored models, streaming state, outputs). A
 change to what jobs store bumps it, so no run resumes state of another layout."""
 
 
 def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of ``job`` run over ``data_dir``: one folder per job, input and layout."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{output_root(spark)}/layout-{JOB_LAYOUT}/{job}/{name}-{digest}"
 
@@ -196,7 +196,7 @@ def price_band_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and columns of each source table."""
-    return quality.table_summary(spark, Sources(spark, data_dir).raw)
+    return quality.table_summary(spark, {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in Sources(spark, data_dir).raw})
 
 
 def warehouse_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,7 +394,9 @@ def stored_segment_model(spark: SparkSession, data_dir: str) -> segmentation.Seg
     target = job_folder(spark, data_dir, "segmentation")
     try:
         return jobs.load_segment_model(spark, target)
-    except (AnalysisException, Py4JJavaError):
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         src = Sources(spark, data_dir)
         _, fitted = segmentation.fit_segments(segmentation.build_features(src.purchases), src.customers)
         jobs.save_segment_model(fitted, target)

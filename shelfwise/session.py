@@ -3,7 +3,8 @@
 Jobs that cut lineage or write results need a folder every executor can
 reach. On a cluster that is the folder named by ``spark.checkpoint.dir``;
 this module only creates a local folder when the setting is absent, which is
-the case for ad-hoc local sessions and tests.
+the case for ad-hoc local sessions and tests. On a cluster an absent setting is
+an error, since every executor would write to a disk of its own.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.load(path)
 
 
-def _missing(error: AnalysisException) -> bool:
+def is_missing(error: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (error.getCondition() or "") or "Path does not exist" in str(error)
 
 
@@ -49,7 +49,7 @@ def read_sources(spark: SparkSession, base: str, fmt: str = "parquet", tables: I
         try:
             df = read_table(spark, table_path(base, name, fmt), RAW_SCHEMAS[name], fmt, options)
         except AnalysisException as error:
-            if name in OPTIONAL_SOURCE_TABLES and _missing(error):
+            if name in OPTIONAL_SOURCE_TABLES and is_missing(error):
                 continue
             raise
         result[name] = df
@@ -111,7 +111,7 @@ def read_warehouse(spark: SparkSession, target: str, names: Iterable[str], fmt:
         try:
             df = spark.read.format(fmt).load(table_path(target, name, fmt))
         except AnalysisException as error:
-            if _missing(error):
+            if is_missing(error):
                 continue
             raise
         result[name] = df

@@ -42,46 +42,20 @@ from shelfwise.streaming.store import BatchMarker, SlotTable
 Merge = Callable[[DataFrame, int], None]
 
 
-def _copy_collapser():
-    """Task function keeping the first row of each purchase id within one input partition.
-
-    Built by a factory so that it is shipped to executors by value and needs
-    nothing of this package installed there.
-    """
-
-    def collapse(batches):
-        seen: set[int] = set()
-        for batch in batches:
-            fresh = batch.drop_duplicates(subset="purchase_id")
-            fresh = fresh[~fresh["purchase_id"].isin(seen)]
-            seen.update(int(i) for i in fresh["purchase_id"])
-            yield fresh
-
-    return collapse
-
-
 def purchase_stream(
     spark: SparkSession,
     source_dir: str,
-    file_glob: str = "purchases.parquet",
-    max_files_per_trigger: int | None = None,
-    collapse_copies: bool = True,
+    file_glob: str = "purchases.parquet*",
+    max_files_per_trigger: int = 1_000,
 ) -> DataFrame:
-    """Typed, de-duplicated stream of purchases from the files in ``source_dir``.
+    """Typed, de-duplicated stream of purchases from ``source_dir``.
 
-    With ``collapse_copies`` copies are first collapsed within each input
-    partition (a stateless, Arrow-batched step), so a purchase delivered many
-    times sends at most one row per partition to the shuffle; the stateful
-    ``dropDuplicates`` then removes copies across partitions and batches. Turn
-    it off for feeds where copies are known to be rare, to keep rows in the JVM.
+    ``file_glob`` names files or folders of part files; a table is read whole
+    however it is stored. New data must arrive as new files: a file replaced under
+    its old name is not read again.
     """
-    reader = spark.readStream.schema(RAW_PURCHASES).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    typed = type_purchases(reader.parquet(source_dir))
-    if collapse_copies:
-        typed = typed.mapInPandas(_copy_collapser(), typed.schema)
-    return typed.dropDuplicates(["purchase_id"])
+    reader = spark.readStream.schema(RAW_PURCHASES).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return type_purchases(reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")).dropDuplicates(["purchase_id"])
 
 
 def run_incremental(spark: SparkSession, stream: DataFrame, job_dir: str, merge: Merge) -> int | None:

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfwise.sources.tables import is_missing
+
 
 class SlotTable:
     """One stored table of an incremental job."""
@@ -61,6 +63,8 @@ class BatchMarker:
     def read(self) -> int | None:
         try:
             row = self.spark.read.parquet(self.path).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         return None if row is None else int(row["batch_id"])

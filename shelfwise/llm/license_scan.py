@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import stash
+
 NOTICES = {
     "mit": "Released under the MIT License.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -68,6 +70,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8)
         .groupBy("size")
         .agg(F.collect_list(F.struct("license", "template", "n")).alias("candidates"))
     )
+    by_size = stash(by_size, "license-templates")  # once stored, the planner knows how small it is and broadcasts it
     text = F.col("text")
     parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
     passages = docs.select("doc_id", F.explode(parts).alias("passage")).select("doc_id", normal_words(F.col("passage")).alias("words"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import line_total
 from shelfwise.functions.ranking import top_n_per_group
-from shelfwise.operators.normalize import TYPED_SOURCES_SQL
+from shelfwise.operators.normalize import TYPED_SOURCES_SQL, normalize_purchases
 from shelfwise.operators.warehouse import buyer_purchases, customer_activity
 from shelfwise.schemas import TOTAL
 
@@ -23,6 +23,15 @@ def customers_named(customers: DataFrame, name_query: str) -> DataFrame:
     return customers.filter(F.col("name") == F.lit(name_query))
 
 
+def purchases_of(targets: DataFrame, raw_purchases: DataFrame) -> DataFrame:
+    """Typed purchases of a few customers.
+
+    The stored log is cut down to the targets before copies are removed, so the
+    rest of it is read but never shuffled.
+    """
+    return normalize_purchases(raw_purchases.join(targets.select("customer_id"), "customer_id", "left_semi"))
+
+
 def customer_profiles(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Contact details, total spend and purchase count of every registered customer.
 
@@ -40,14 +49,10 @@ def customer_profiles(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def customer_lookup_by_name(customers: DataFrame, purchases: DataFrame, name_query: str) -> DataFrame:
-    """Profiles of every customer named exactly ``name_query``.
-
-    Only the matches' purchases are aggregated: the purchases are semi-joined
-    to the (small) set of matching ids first.
-    """
+def customer_lookup_by_name(customers: DataFrame, raw_purchases: DataFrame, name_query: str) -> DataFrame:
+    """Profiles of every customer named exactly ``name_query``, from the log as stored."""
     targets = customers_named(customers, name_query)
-    return customer_profiles(targets, purchases.join(targets.select("customer_id"), "customer_id", "left_semi"))
+    return customer_profiles(targets, purchases_of(targets, raw_purchases))
 
 
 _PROFILES_SQL = """
@@ -94,10 +99,9 @@ def purchase_history(purchases: DataFrame, products: DataFrame, n: int = 20) ->
     )
 
 
-def purchase_history_for_name(customers: DataFrame, products: DataFrame, purchases: DataFrame, name_query: str, n: int = 20) -> DataFrame:
-    """:func:`purchase_history` of the customers named exactly ``name_query``."""
-    targets = customers_named(customers, name_query).select("customer_id")
-    return purchase_history(purchases.join(targets, "customer_id", "left_semi"), products, n)
+def purchase_history_for_name(customers: DataFrame, products: DataFrame, raw_purchases: DataFrame, name_query: str, n: int = 20) -> DataFrame:
+    """:func:`purchase_history` of the customers named exactly ``name_query``, from the log as stored."""
+    return purchase_history(purchases_of(customers_named(customers, name_query), raw_purchases), products, n)
 
 
 _HISTORY_SQL = """
@@ -135,9 +139,12 @@ def unpurchased_products(targets: DataFrame, products: DataFrame, purchases: Dat
     return candidates.join(bought, ["customer_id", "product_id"], "left_anti").select("customer_id", "product_id")
 
 
-def unpurchased_products_by_name(customers: DataFrame, products: DataFrame, purchases: DataFrame, name_query: str) -> DataFrame:
-    """Catalog products never bought by the customers named exactly ``name_query``."""
-    return unpurchased_products(customers_named(customers, name_query), products, purchases)
+def unpurchased_products_by_name(customers: DataFrame, products: DataFrame, raw_purchases: DataFrame, name_query: str) -> DataFrame:
+    """Catalog products never bought by the customers named exactly ``name_query``.
+
+    Copies in the log do not change what was bought, so it is used as stored.
+    """
+    return unpurchased_products(customers_named(customers, name_query), products, raw_purchases)
 
 
 UNPURCHASED_PRODUCTS_BY_NAME_SQL = TYPED_SOURCES_SQL + f"""

@@ -77,6 +77,11 @@ def _bought(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.filter(F.col("customer_id").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
 
 
+def _bought_by(targets: DataFrame, pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Bought catalog pairs of the targets only; rankings use everyone's."""
+    return _bought(pairs, products).join(targets.select("customer_id"), "customer_id", "left_semi")
+
+
 def bought_catalog_pairs(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct (customer, catalog product) pairs bought, with purchase counts."""
     return _bought(purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times_bought")), products)
@@ -151,13 +156,13 @@ def _attributes(products: DataFrame) -> DataFrame:
 
 def _popular(targets: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     ranking = _global_ranking(products, pairs).withColumnRenamed("popularity", "score")
-    return _first_unbought(targets.select("customer_id"), ranking, _bought(pairs, products), products, [], n, GLOBAL)
+    return _first_unbought(targets.select("customer_id"), ranking, _bought_by(targets, pairs, products), products, [], n, GLOBAL)
 
 
 def _by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     ranking = _segment_ranking(members, products, pairs).withColumnRenamed("seg_count", "score")
     segmented = targets.select("customer_id").join(members, "customer_id")
-    return _first_unbought(segmented, ranking, _bought(pairs, products), products, ["segment"], n, SEGMENT)
+    return _first_unbought(segmented, ranking, _bought_by(targets, pairs, products), products, ["segment"], n, SEGMENT)
 
 
 def recommend_popular(targets: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -177,22 +182,35 @@ def recommend_by_segment(targets: DataFrame, members: DataFrame, products: DataF
     return _by_segment(targets, members, products, purchase_pairs(purchases), n)
 
 
+def _preferred(seg: DataFrame, glob: DataFrame) -> DataFrame:
+    """Each customer's segment rows if there are any, else the global ones.
+
+    The window sees at most ``2 n`` rows per customer.
+    """
+    both = seg.unionByName(glob).withColumn("_prefer", F.when(F.col("method") == SEGMENT, 0).otherwise(1))
+    chosen = both.withColumn("_best", F.min("_prefer").over(Window.partitionBy("customer_id")))
+    return chosen.filter(F.col("_prefer") == F.col("_best")).select(*RECOMMENDATION_COLUMNS)
+
+
 def recommend(targets: DataFrame, members: DataFrame | None, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
     """Segment recommendations where a customer has any, otherwise global ones.
 
     The choice is all or nothing per customer. Both methods are computed in
-    one plan from one stored pair table and, for each customer, only the rows
-    of the preferred method with rows are kept; the window doing so sees at
-    most ``2 n`` rows per customer.
+    one plan from one stored pair table.
     """
     pairs = purchase_pairs(purchases)
     glob = _popular(targets, products, pairs, n)
     if members is None:
         return glob.select(*RECOMMENDATION_COLUMNS)
-    seg = _by_segment(targets, members, products, pairs, n)
-    both = seg.unionByName(glob).withColumn("_prefer", F.when(F.col("method") == SEGMENT, 0).otherwise(1))
-    chosen = both.withColumn("_best", F.min("_prefer").over(Window.partitionBy("customer_id")))
-    return chosen.filter(F.col("_prefer") == F.col("_best")).select(*RECOMMENDATION_COLUMNS)
+    return _preferred(_by_segment(targets, members, products, pairs, n), glob)
+
+
+def recommend_each_way(targets: DataFrame, members: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> dict[str, DataFrame]:
+    """The rows of every recommender by its name, from one pass over the purchases."""
+    pairs = purchase_pairs(purchases)
+    glob = stash(_popular(targets, products, pairs, n), "popular")
+    seg = stash(_by_segment(targets, members, products, pairs, n), "by-segment")
+    return {"recommend": _preferred(seg, glob), "recommend_popular": glob, "recommend_by_segment": seg}
 
 
 def recommendation_coverage(customers: DataFrame, members: DataFrame, recommendations: DataFrame) -> DataFrame:

@@ -150,6 +150,24 @@ def segmentation_job(
     return spark.read.parquet(paths["customer_segments"])
 
 
+def segment_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], members: DataFrame, target: str, k: int = 4, n_init: int = 10, seed: int = 42) -> DataFrame:
+    """Segment customers afresh, keep the old labels' meaning and store the new segment table.
+
+    ``members`` holds the previous segments. Returns the stored table: every
+    registered customer with its previous and its new segment.
+    """
+    customers = nz.normalize_customers(raw["customers"])
+    features = segmentation.build_features(nz.normalize_purchases(raw["purchases"]))
+    segmented, _ = segmentation.fit_segments(features, customers, k, n_init, seed)
+    both = (
+        customers.select("customer_id")
+        .join(members.select("customer_id", F.col("segment").alias("previous_segment")), "customer_id", "left")
+        .join(segmented, "customer_id", "left")
+    )
+    paths = write_tables({"segment_assignments": segmentation.keep_labels(stash(both, "segments"), k)}, target)
+    return spark.read.parquet(paths["segment_assignments"])
+
+
 def recommend_with_fresh_segments(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, k: int = 4, n_init: int = 10, seed: int = 42, n: int = 5) -> DataFrame:
     """Segment customers by K-means, store that segment table, then recommend from it.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
-from shelfwise.operators import approx, quality, recommend, reports, segmentation, segments, synthetic, warehouse
+from shelfwise.operators import approx, backtest, cohorts, quality, recommend, reports, segmentation, segments, synthetic, warehouse
 from shelfwise.plans import jobs
 from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import is_missing, read_sources, write_tables
@@ -232,7 +232,7 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of the customers sharing the most common name."""
     src = Sources(spark, data_dir)
-    return cust.customer_lookup_by_name(src.customers, src.purchases, src.most_common_name())
+    return cust.customer_lookup_by_name(src.customers, src.raw["purchases"], src.most_common_name())
 
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,13 +244,13 @@ def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_history_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest purchases of the customers sharing the most common name."""
     src = Sources(spark, data_dir)
-    return cust.purchase_history_for_name(src.customers, src.products, src.purchases, src.most_common_name())
+    return cust.purchase_history_for_name(src.customers, src.products, src.raw["purchases"], src.most_common_name())
 
 
 def unpurchased_products_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbought catalog products of the customers sharing the most common name."""
     src = Sources(spark, data_dir)
-    return cust.unpurchased_products_by_name(src.customers, src.products, src.purchases, src.most_common_name())
+    return cust.unpurchased_products_by_name(src.customers, src.products, src.raw["purchases"], src.most_common_name())
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,6 +271,16 @@ def segment_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_top_cities(src.segments, src.customers)
 
 
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores of every buyer."""
+    return cohorts.customer_rfm(Sources(spark, data_dir).purchases)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers and revenue per first-purchase month."""
+    return cohorts.cohort_retention(Sources(spark, data_dir).purchases)
+
+
 # --- recommendations ---------------------------------------------------------------
 
 
@@ -318,6 +328,12 @@ def recommend_for_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(targets, src.segments, src.products, src.purchases)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recommender would have got right in the latest 30 days."""
+    src = Sources(spark, data_dir)
+    return backtest.recommendation_backtest(src.customers, src.segments, src.products, src.purchases)
+
+
 # --- wide matrix and ad-hoc SQL ----------------------------------------------------------
 
 
@@ -370,6 +386,12 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.segment_customers(src.customers, src.purchases)
 
 
+def segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh segments under the labels that most customers already have; stored for the next run."""
+    src = Sources(spark, data_dir)
+    return jobs.segment_refresh(spark, src.raw, src.segments, job_folder(spark, data_dir, "segment_refresh"))
+
+
 def segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two principal components of each buyer's features, with the stored segment."""
     src = Sources(spark, data_dir)

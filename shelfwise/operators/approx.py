@@ -1,10 +1,8 @@
 """Approximate top-n summaries that bound memory or skip work.
 
-``approx_top_products`` keeps a Misra-Gries summary of ``ceil(1/e)`` counters
-per partition (bounded memory whatever the catalog size). Summaries are
-mergeable: adding counters and subtracting the ``(k+1)``-th largest keeps the
-guarantee that every estimate ``f`` of a count ``c`` satisfies
-``c - eN <= f <= c``.
+``approx_top_products`` uses Spark's frequent-items sketch. With ``4 / e``
+counters its error stays below ``e N``, whatever the catalog size, and sketches
+of all partitions merge within that bound.
 
 ``approx_co_purchased_pairs`` avoids scoring pairs that cannot reach the top
 ``n``. A lower bound ``L`` on the n-th score comes from the exact scores of
@@ -16,12 +14,9 @@ have zero error and no customer is dropped or capped.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import math
-from collections.abc import Iterator
+from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,48 +25,20 @@ from shelfwise.operators.recommend import bought_catalog_pairs
 from shelfwise.operators.reports import DEFAULT_PAIR_BLOCK, pair_scores
 
 
-def _misra_gries(k: int):
-    """Task function keeping a Misra-Gries summary of ``k`` counters per partition.
-
-    Built by a factory so that it is shipped to executors by value.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, int] = {}
-        for batch in batches:
-            for item, count in batch["product_id"].value_counts().items():
-                counters[int(item)] = counters.get(int(item), 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {item: c - cut for item, c in counters.items() if c > cut}
-        yield pd.DataFrame({"product_id": list(counters), "estimate": list(counters.values())}, dtype="int64")
-
-    return summarise
-
-
 def approx_top_products(purchases: DataFrame, products: DataFrame, n: int = 10, error: float = 0.001) -> DataFrame:
-    """The ``n`` catalog products with the highest Misra-Gries purchase estimates.
+    """The ``n`` catalog products with the highest estimated purchase counts.
 
-    Each estimate lies within ``error * N`` below the true count, ``N`` being
-    the number of purchases of catalog products.
+    Each estimate lies within ``error * N`` of the true count, ``N`` being the
+    number of purchases of catalog products.
     """
-    k = max(n, math.ceil(1 / error))
+    counters = max(n, math.ceil(4 / error))
     catalog_buys = purchases.select("product_id").join(products.select("product_id"), "product_id", "left_semi")
-    partial = catalog_buys.mapInPandas(_misra_gries(k), "product_id long, estimate long")
-    merged = partial.groupBy("product_id").agg(F.sum("estimate").alias("estimate"))
-    cut = merged.orderBy(F.desc("estimate"), F.asc("product_id")).limit(k + 1)
-    threshold = (
-        cut.withColumn("_pos", F.row_number().over(Window.orderBy(F.desc("estimate"), F.asc("product_id"))))
-        .filter(F.col("_pos") == k + 1)
-        .select("estimate")
-        .scalar()
-    )
-    reduced = merged.select("product_id", (F.col("estimate") - F.coalesce(threshold, F.lit(0))).alias("estimate")).filter("estimate > 0")
-    top = reduced.orderBy(F.desc("estimate"), F.asc("product_id")).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc("estimate"), F.asc("product_id"))).cast("int").alias("rank"),
-        "product_id",
-        F.col("estimate").cast("bigint").alias("estimate"),
+    found = catalog_buys.agg(F.expr(f"approx_top_k(product_id, {counters}, {counters})").alias("top")).select(F.inline("top"))
+    order = [F.desc("count"), F.asc("item")]
+    return found.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        F.col("item").alias("product_id"),
+        F.col("count").cast("bigint").alias("estimate"),
     )
 
 

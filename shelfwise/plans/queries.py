@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
-from shelfwise.operators import approx, backtest, cohorts, quality, recommend, reports, segmentation, segments, synthetic, warehouse
+from shelfwise.operators import approx, backtest, cohorts, quality, recommend, reports, rules, segmentation, segments, synthetic, warehouse
 from shelfwise.plans import jobs
 from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import is_missing, read_sources, write_tables
 
 
-JOB_LAYOUT = "6"
+JOB_LAYOUT = "7"
 """Layout version of job folders (stored models, streaming state, outputs). A
 change to what jobs store bumps it, so no run resumes state of another layout."""
 
@@ -281,6 +281,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(Sources(spark, data_dir).purchases)
 
 
+def bought_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products in an order go with which further product."""
+    src = Sources(spark, data_dir)
+    return rules.bought_together_rules(spark.read.parquet(f"{data_dir}/purchase_baskets.parquet"), src.raw["purchases"], src.products)
+
+
 # --- recommendations ---------------------------------------------------------------
 
 

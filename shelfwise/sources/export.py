@@ -4,27 +4,37 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-}
-"""Writer options: RFC 4180 quoting with doubled quotes and spaces kept; null is
-written as an empty unquoted field and the empty string as ``""``."""
-
-CSV_READ_OPTIONS = {
-    **CSV_OPTIONS,
     "multiLine": "true",
     "nullValue": "\u0000",
 }
-"""Reader options matching :data:`CSV_OPTIONS`. Only an empty *unquoted* field
-means null: the parser hands such fields over as the null marker, while a
-quoted empty field stays the empty string."""
+"""Reader options for exports. Only an empty *unquoted* field means null: the
+parser hands such fields over as the null marker, while a quoted empty field
+stays the empty string."""
+
+
+def csv_line(df: DataFrame) -> Column:
+    """A row as CSV text (RFC 4180).
+
+    Fields with commas, quotes, line breaks or spaces at an edge are quoted, and
+    so is the empty string; null is an empty unquoted field.
+    """
+
+    def field(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike(r'[,"\r\n]|^\s|\s$|^$'), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(",", *[field(name) for name in df.columns])
 
 
 def run_stamp(now: datetime | None = None) -> str:
@@ -35,12 +45,15 @@ def run_stamp(now: datetime | None = None) -> str:
 def export_csv(df: DataFrame, folder: str, prefix: str, stamp: str | None = None) -> str:
     """Write ``df`` as CSV to ``folder/prefix_<stamp>``; returns that path.
 
-    Every task writes its own part file with a header line, so the export
-    scales with the data; reading the path back as CSV with
-    :func:`read_export` returns the written values.
+    Every task writes its own part file, whose first line names the columns, so
+    the export scales with the data; reading the path back as CSV with
+    :func:`read_export` returns the written values. Column names hold none of
+    the characters that need quotes.
     """
     path = f"{folder.rstrip('/')}/{prefix}_{stamp or run_stamp()}"
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    lines = df.select(csv_line(df).alias("line"), F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("place"))
+    header = F.lit(",".join(df.columns) + "\n")
+    lines.select(F.when(F.col("place") == 0, F.concat(header, "line")).otherwise(F.col("line")).alias("value")).write.mode("overwrite").text(path)
     return path
 
 

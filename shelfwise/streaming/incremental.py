@@ -16,9 +16,8 @@ tables by ``foreachBatch``:
   purchases, enumerated per touched customer against that customer's products.
 
 Every stored table is a :class:`~shelfwise.streaming.store.SlotTable`, so a
-replayed batch leaves the same tables. With the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) the de-duplication state
-can exceed memory.
+replayed batch leaves the same tables. The de-duplication state is kept in
+RocksDB, so it can exceed memory.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import line_total
-from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from shelfwise.functions.ranking import global_rank, top_n_per_group
 from shelfwise.functions.stash import stash
 from shelfwise.operators import quality, segmentation
@@ -40,6 +38,8 @@ from shelfwise.schemas import PURCHASES, RAW_PURCHASES, TOTAL
 from shelfwise.streaming.store import BatchMarker, SlotTable
 
 Merge = Callable[[DataFrame, int], None]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def purchase_stream(
@@ -74,12 +74,20 @@ def run_incremental(spark: SparkSession, stream: DataFrame, job_dir: str, merge:
         finally:
             rows.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{job_dir.rstrip('/')}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    previous = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", f"{job_dir.rstrip('/')}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:  # a started query keeps the settings it started with
+        if previous is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, previous)
     query.awaitTermination()
     return marker.read()
 
@@ -312,17 +320,13 @@ class CoPurchaseScores:
     For a touched customer whose count of product ``a`` rises from ``t_a`` to
     ``t'_a``, every pair ``{a, b}`` of that customer's products changes by
     ``t'_a t'_b - t_a t_b``. Only pairs with at least one changed product are
-    enumerated. When the touched customers' rows pass the measured broadcast
-    bound, changed rows partitioned by product probe a broadcast of them;
-    otherwise customers are joined with themselves and a customer with many
-    products is split into blocks of ``block_size`` products, so no single
-    task enumerates all of them.
+    enumerated. A customer with many products is split into blocks of
+    ``block_size`` products, so no single task enumerates all of them.
     """
 
-    def __init__(self, spark: SparkSession, base: str, products: DataFrame, block_size: int = 512, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, spark: SparkSession, base: str, products: DataFrame, block_size: int = 512):
         self.products = products
         self.block_size = block_size
-        self.broadcast_rows = broadcast_rows
         self.pairs = SlotTable(spark, f"{base}/catalog_pair_counts", PAIRS)
         self.scores = SlotTable(spark, f"{base}/scores", SCORES)
 
@@ -347,11 +351,7 @@ class CoPurchaseScores:
                 F.col("_delta").isNotNull().alias("_changed"),
             )
         )
-        current = stash(current, "touched_pairs")
-        if fits_broadcast(current, max_rows=self.broadcast_rows):
-            change = self._change_by_product(current)
-        else:
-            change = self._change_by_block(current)
+        change = self._change(stash(current, "touched_pairs"))
         merged = _sum_into(self.scores.before(batch_id), change, ["product_a", "product_b"], ["score"]).filter(F.col("score") > 0)
         self.scores.write(batch_id, merged)
 
@@ -362,18 +362,7 @@ class CoPurchaseScores:
             F.sum(F.col("_new_a") * F.col("_new_b") - F.col("_old_a") * F.col("_old_b")).alias("score")
         )
 
-    def _change_by_product(self, current: DataFrame) -> DataFrame:
-        """Changed rows partitioned by product probe a broadcast of the touched customers' rows."""
-        parts = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        probe = current.filter("_changed").select(
-            "customer_id", F.col("product_id").alias("_a"), F.col("_new").alias("_new_a"), F.col("_old").alias("_old_a")
-        ).repartition(parts, "_a")
-        build = current.select(
-            "customer_id", F.col("product_id").alias("_b"), F.col("_new").alias("_new_b"), F.col("_old").alias("_old_b"), F.col("_changed").alias("_changed_b")
-        )
-        return self._change_terms(probe.join(F.broadcast(build), "customer_id"))
-
-    def _change_by_block(self, current: DataFrame) -> DataFrame:
+    def _change(self, current: DataFrame) -> DataFrame:
         """Touched customers joined with themselves, customers with many products split into blocks."""
         degree = current.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_degree"))
         blocked = (

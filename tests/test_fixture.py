@@ -59,8 +59,7 @@ def test_co_purchase_scores_multiply_repeat_purchases(fx):
     assert rows(reports.co_purchase_scores(fx.purchases, fx.products), "product_a", "product_b", "score") == expected
     times = warehouse.pair_counts(fx.purchases).join(fx.products.select("product_id"), "product_id", "left_semi")
     # Blocks of one product per customer, and products spread over tasks by buyer, give the same scores.
-    assert rows(reports._pair_scores_by_block(times, 1), "product_a", "product_b", "score") == expected
-    assert rows(reports._pair_scores_by_product(times, product_chunk=1), "product_a", "product_b", "score") == expected
+    assert rows(reports.pair_scores(times, 1), "product_a", "product_b", "score") == expected
 
 
 def test_city_distribution(fx):

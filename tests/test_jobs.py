@@ -73,8 +73,9 @@ def test_export_round_trip_keeps_awkward_text(spark):
     folder = _fresh()
     path, back = jobs.recommendation_export(spark, fx.raw, fx.members, folder, stamp="20240131_235959")
     assert path.endswith("recommendations_20240131_235959")
-    parts = glob.glob(os.path.join(path, "*.csv"))
+    parts = glob.glob(os.path.join(path, "part-*"))
     assert parts and all(open(p, encoding="utf-8").readline().startswith("customer_id,rank,product_id") for p in parts)
+    assert any('" Ball "' in open(p, encoding="utf-8").read() for p in parts)
     expected = rec.recommend(fx.customers, fx.members, fx.products, fx.purchases)
     assert_same_rows(spark_frame(back), spark_frame(expected))
 

@@ -8,7 +8,7 @@ from shelfwise.operators import customers as cust
 from shelfwise.operators import recommend as rec
 from shelfwise.operators import reports, warehouse
 from shelfwise.plans.queries import Sources
-from tests.conftest import sf_dir
+from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
 
 @pytest.fixture(scope="module")
@@ -44,17 +44,13 @@ def test_scan_reads_only_needed_columns(src):
     assert "ReadSchema: struct<purchase_id:bigint,customer_id:bigint>" in scan
 
 
-def test_pair_scoring_paths_agree(spark, src):
-    from tests.conftest import assert_same_rows, spark_frame
-
+def test_pair_scores_do_not_depend_on_blocks(spark, src):
     times = warehouse.pair_counts(src.purchases).join(src.products.select("product_id"), "product_id", "left_semi")
-    by_product = spark_frame(reports._pair_scores_by_product(times))
-    assert_same_rows(spark_frame(reports._pair_scores_by_product(times, product_chunk=3)), by_product)
-    assert_same_rows(spark_frame(reports._pair_scores_by_block(times, 16)), by_product)
+    assert_same_rows(spark_frame(reports.pair_scores(times, 16)), spark_frame(reports.pair_scores(times)))
 
 
-def test_pairs_by_product_combine_without_shuffling_pairs(src):
-    times = warehouse.pair_counts(src.purchases).join(src.products.select("product_id"), "product_id", "left_semi")
-    plan = _plan(reports._pair_scores_by_product(times))
-    after_join = plan.split("BroadcastHashJoin")[0]
-    assert "Exchange" not in after_join
+def test_name_lookups_filter_before_removing_copies(src):
+    profiles = cust.customer_lookup_by_name(src.customers, src.raw["purchases"], "Ana")
+    plan = profiles._jdf.queryExecution().optimizedPlan().toString()
+    copies_removed = plan.index("Aggregate [purchase_id")
+    assert copies_removed < plan.index("LeftSemi")

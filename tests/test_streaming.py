@@ -72,7 +72,7 @@ def streamed(spark, data_root):
         "history": inc.PurchaseHistory(spark, base, products),
         "ranking": inc.SegmentRanking(spark, base, members, products),
         "scores": inc.CoPurchaseScores(spark, base, products),
-        "scores_by_block": inc.CoPurchaseScores(spark, os.path.join(work, "blocks"), products, block_size=3, broadcast_rows=0),
+        "scores_by_block": inc.CoPurchaseScores(spark, os.path.join(work, "blocks"), products, block_size=3),
         "labels": inc.SegmentLabels(spark, os.path.join(work, "labels"), model.scaler, model.centers),
         "ingest": inc.PurchaseIngest(spark, os.path.join(work, "ingest"), customers, products),
         "warehouse": inc.WarehouseAggregates(spark, os.path.join(work, "warehouse")),

@@ -21,6 +21,8 @@ from shelfwise.llm.storage import stash
 
 RUN = 8
 BANDS, ROWS = 12, 5
+SLICE = 256
+"""Lines that are hashed together: few enough to stay in the processor's cache."""
 
 
 def character_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,13 +46,17 @@ def character_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def run_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct runs in a row, and where each line begins."""
-    values, owner = character_runs(lines)
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], np.r_[0, np.cumsum(np.bincount(owner[new], minlength=len(lines)))]
+    """Each line's distinct runs in a row (56 bits of their hashes), and where each line begins."""
+    found, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for low in range(0, len(lines), SLICE):
+        part = lines.slice(low, SLICE)
+        values, owner = character_runs(part)
+        # a line's place in its slice, in the top byte, keeps the line's runs together
+        keys = np.sort((owner.astype(np.uint64) << np.uint64(56)) | (values >> np.uint64(8)))
+        keys = keys[np.r_[True, keys[1:] != keys[:-1]][: len(keys)]]
+        found.append(keys & np.uint64(2**56 - 1))
+        sizes.append(np.bincount((keys >> np.uint64(56)).astype(np.int64), minlength=len(part)))
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
@@ -63,32 +69,35 @@ def band_keys(lines: DataFrame) -> DataFrame:
     """
     bins = BANDS * ROWS
 
+    def keys_of(part: pa.RecordBatch) -> pa.RecordBatch:
+        values, owner = character_runs(part.column("line"))
+        full = np.bincount(owner, minlength=part.num_rows) >= 5
+        none = np.uint64(2**64 - 1)
+        least = np.full((part.num_rows, bins), none)
+        place = ((values >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
+        np.minimum.at(least.reshape(-1), owner * bins + place.astype(np.int64), values & np.uint64(2**40 - 1))
+        least, item = least[full], part.column("item").to_numpy()[full]
+        for _ in range(bins):
+            empty = least == none
+            if not empty.any():
+                break
+            next_one = np.roll(least, -1, axis=1)
+            least = np.where(empty & (next_one != none), next_one + np.uint64(2**41), least)
+        keys = np.zeros((len(item), BANDS), np.uint64)
+        with np.errstate(over="ignore"):
+            for r in range(ROWS):
+                keys = (keys ^ least[:, r::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
+                keys ^= keys >> np.uint64(32)
+            keys += np.arange(BANDS, dtype=np.uint64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(item), lists], ["item", "keys"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            item = batch.column("item").to_numpy()
-            _, once = np.unique(item, return_index=True)
-            values, owner = character_runs(batch.column("line").take(pa.array(once)))
-            runs = np.bincount(owner, minlength=len(once))
-            none = np.uint64(2**64 - 1)
-            least = np.full((len(once), bins), none)
-            place = ((values >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
-            np.minimum.at(least.reshape(-1), owner * bins + place.astype(np.int64), values & np.uint64(2**40 - 1))
-            full = runs >= 5
-            least, item = least[full], item[once][full]
-            for _ in range(bins):
-                empty = least == none
-                if not empty.any():
-                    break
-                next_one = np.roll(least, -1, axis=1)
-                least = np.where(empty & (next_one != none), next_one + np.uint64(2**41), least)
-            keys = np.zeros((len(item), BANDS), np.uint64)
-            with np.errstate(over="ignore"):
-                for r in range(ROWS):
-                    keys = (keys ^ least[:, r::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
-                    keys ^= keys >> np.uint64(32)
-                keys += np.arange(BANDS, dtype=np.uint64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(item), lists], ["item", "keys"])
+            _, first = np.unique(batch.column("item").to_numpy(), return_index=True)
+            once = batch.take(pa.array(first))
+            for low in range(0, once.num_rows, SLICE):
+                yield keys_of(once.slice(low, SLICE))
 
     return lines.select("item", "line").mapInArrow(sign, "item long, keys array<long>")
 

@@ -18,8 +18,6 @@ from shelfwise.functions.columns import utc_day
 from shelfwise.functions.joins import join_bounded
 from shelfwise.functions.stash import stash
 from shelfwise.operators.normalize import TYPED_SOURCES_SQL, normalize_purchases
-from shelfwise.operators.reports import top_products
-from shelfwise.operators.warehouse import buyer_purchases
 
 
 def table_summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,18 +55,22 @@ SELECT 'segment_assignments', count(*), ['customer_id', 'segment'] FROM segment_
 def warehouse_diagnostics(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One row of shape checks: buyers, bought products, matrix cells and the top product.
 
-    Each figure is a scalar subquery over the typed purchases; the top product
-    is the first row of :func:`~shelfwise.operators.reports.top_products`.
+    All figures come from one stored table of purchase counts per customer and
+    product, so the log is aggregated once. Guest purchases count towards the top
+    product only; its ties go to the lower id.
     """
-    spark = purchases.sparkSession
-    buyers = buyer_purchases(purchases)
-    top = top_products(purchases, products, n=1)
-    return spark.range(1).select(
-        buyers.select(F.count_distinct("customer_id")).scalar().alias("buyers"),
-        buyers.select(F.count_distinct("product_id")).scalar().alias("bought_products"),
-        buyers.select("customer_id", "product_id").distinct().select(F.count(F.lit(1))).scalar().alias("matrix_cells"),
-        top.select("product_id").scalar().alias("top_product_id"),
-        top.select("purchase_count").scalar().alias("top_purchase_count"),
+    pairs = stash(purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n")), "bought-pairs")
+    cells = pairs.filter(F.col("customer_id").isNotNull()).agg(
+        F.count_distinct("customer_id").alias("buyers"),
+        F.count_distinct("product_id").alias("bought_products"),
+        F.count(F.lit(1)).alias("matrix_cells"),
+    )
+    counts = pairs.groupBy("product_id").agg(F.sum("n").alias("n")).join(products.select("product_id"), "product_id")
+    top = counts.agg(F.min(F.struct((-F.col("n")).alias("less"), "product_id")).alias("top"))
+    return cells.select(
+        "*",
+        top.select("top.product_id").scalar().alias("top_product_id"),
+        (-top.select("top.less").scalar()).alias("top_purchase_count"),
     )
 
 
@@ -189,7 +191,8 @@ UNION ALL SELECT 'late', late FROM counts
 def orphan_purchases(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases whose product, or non-null customer, is unknown, with the reason.
 
-    A guest purchase (null customer) alone is not an orphan.
+    A guest purchase (null customer) alone is not an orphan. Rows are judged one
+    by one, so copies may be removed from the result instead of the whole log.
     """
     flagged = _flag_orphans(purchases, customers, products).filter(F.col("_unknown_customer") | F.col("_unknown_product"))
     reason = (

@@ -214,7 +214,7 @@ def purchase_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan purchases, also written to the quarantine table."""
     src = Sources(spark, data_dir)
-    orphans = quality.orphan_purchases(src.purchases, src.customers, src.products)
+    orphans = quality.orphan_purchases(nz.type_purchases(src.raw["purchases"]), src.customers, src.products).dropDuplicates(["purchase_id"])
     target = job_folder(spark, data_dir, "quarantine")
     write_tables({"orphan_purchases": orphans}, target)
     return spark.read.parquet(f"{target}/orphan_purchases.parquet")

@@ -400,7 +400,6 @@ class SegmentLabels:
     def __init__(self, spark: SparkSession, base: str, scaler: DataFrame, centers: DataFrame):
         self.scaler = scaler
         self.centers = centers
-        self.labels = sorted(int(r["segment"]) for r in centers.select("segment").distinct().collect())
         self.matrix = ProductMatrix(spark, base)
         self.table = SlotTable(spark, f"{base}/segment_labels", LABELS)
 
@@ -409,7 +408,7 @@ class SegmentLabels:
         touched = _touched_customers(batch)
         matrix = self.matrix.result(batch_id).join(touched, "customer_id", "left_semi")
         entries = segmentation.scaled_entries(matrix, self.scaler)
-        assigned = segmentation.nearest_center(entries, touched, self.centers.withColumnRenamed("segment", "_raw"), self.labels)
+        assigned = segmentation.nearest_center(entries, touched, self.centers.withColumnRenamed("segment", "_raw"))
         fresh = assigned.select("customer_id", F.col("_raw").cast("int").alias("segment"))
         self.table.write(batch_id, _replace_keys(self.table.before(batch_id), fresh, touched, ["customer_id"]))
 

@@ -111,23 +111,26 @@ def _distance(names: list[str]) -> Column:
     return sum((z * z for z in solved), F.lit(0.0))
 
 
-def _kept_variance(dims: int, share: float) -> float:
-    """Variance left on each axis when a standard normal keeps its central ``share``."""
+def _central(dims: int, share: float) -> tuple[float, float]:
+    """Squared radius that holds the central ``share`` of a standard normal, and the variance left on each axis inside it."""
     radii = np.linspace(0, 12, 100_001)
     density = radii ** (dims - 1) * np.exp(-(radii**2) / 2)
     inside = np.cumsum(density) <= share * density.sum()
-    return float((radii**2 * density)[inside].sum() / density[inside].sum() / dims)
+    return float(radii[inside][-1] ** 2), float((radii**2 * density)[inside].sum() / density[inside].sum() / dims)
 
 
-def minimum_covariance(vectors: DataFrame, features: dict[str, float], share: float = 0.75, steps: int = 3) -> DataFrame:
+def minimum_covariance(vectors: DataFrame, features: dict[str, float], share: float = 0.5, steps: int = 3) -> DataFrame:
     """Robust centre and spread of every group of ``peers``.
 
     ``features`` maps column names to least standard deviations. Concentration
     starts from all rows of a group; each step keeps the ``share`` of rows nearest
     to the last estimate and estimates anew, which never enlarges the covariance
-    determinant. The kept share is narrower than the whole, so the covariance is
+    determinant. With half of the rows, up to nearly half of a group may lie far out
+    without drawing the estimate towards them. The kept share is narrower than the whole, so the covariance is
     scaled up by what a normal distribution would have lost. A few steps suffice;
-    more change little. Quantiles are approximate to a thousandth.
+    more change little. A last estimate takes in all rows that lie within the
+    central 97.5 % of the one before, since half of the rows alone describe the
+    shape of a group poorly. Quantiles are approximate to a thousandth.
     """
     names = list(features)
     estimate = _estimate(vectors, features, 1.0)
@@ -135,8 +138,10 @@ def minimum_covariance(vectors: DataFrame, features: dict[str, float], share: fl
         placed = vectors.join(estimate, "peers").select(*vectors.columns, _distance(names).alias("distance"))
         limits = placed.groupBy("peers").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
         nearest = placed.join(limits, "peers").filter(F.col("distance") <= F.col("limit"))
-        estimate = _estimate(nearest, features, 1.0 / _kept_variance(len(names), share))
-    return estimate
+        estimate = _estimate(nearest, features, 1.0 / _central(len(names), share)[1])
+    radius, variance = _central(len(names), 0.975)
+    placed = vectors.join(estimate, "peers").select(*vectors.columns, _distance(names).alias("distance"))
+    return _estimate(placed.filter(F.col("distance") <= radius), features, 1.0 / variance)
 
 
 def _group(*names: str) -> Column:

@@ -1,8 +1,8 @@
 """URL filtering by given host rules and by mined association rules.
 
 Given rules decide first: the longest that fits a URL's host and path. For the
-rest, FP-growth mines which combinations of URL tokens go with pages labelled
-bad. Rules of enough support and confidence are indexed by their rarest token;
+rest, FP-growth mines combinations of URL tokens among pages labelled bad, which
+are then counted over all labelled pages. Rules of enough support and confidence are indexed by their rarest token;
 a page looks up its tokens there and is blocked if it holds all of a rule's.
 """
 
@@ -54,25 +54,40 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(*parts)), lambda t: ~t.endswith("="))
 
 
-def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_share: float = 0.001, min_pages: int = 20) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_pages: int = 20) -> DataFrame:
     """Token combinations that mark bad pages: ``rule_tokens``, ``confidence``, ``index_token``.
 
     ``labelled`` has ``tokens`` and ``bad`` (boolean; null rows are left out). A
-    combination must occur in ``min_share`` of the pages and in ``min_pages``,
-    since fewer cases prove nothing. Each rule is indexed by its rarest token.
+    combination must occur in ``min_pages`` bad pages, however many are labelled.
+    Tokens that always occur together are mined as one, or a long URL repeated
+    would have a combination for each of its subsets. ``rule_tokens`` is therefore
+    an array of arrays: a page fits if it has a token of each. There is one row for
+    every token of the rarest array, by which pages look rules up.
     """
-    baskets = stash(labelled.filter("bad is not null").select(F.when(F.col("bad"), F.array_append("tokens", BAD)).otherwise(F.col("tokens")).alias("items")), "baskets")
-    n = baskets.count()
     spark = labelled.sparkSession
+    pages = labelled.filter("bad is not null").select(F.monotonically_increasing_id().alias("page"), "bad", "tokens")
+    pages = stash(pages.select("page", "bad", F.explode("tokens").alias("token")), "labelled-tokens")
+    tokens = pages.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("page")).alias("places"))
+    together = tokens.filter(F.col("n_bad") >= min_pages).groupBy("n_bad", "n", "places").agg(F.sort_array(F.collect_list("token")).alias("same"))
+    groups = stash(together.select(F.col("same")[0].alias("item"), "same", (F.col("n") - F.col("n_bad")).alias("n_good")), "url-token-groups")
+    baskets = stash(pages.join(groups.select("item", F.col("item").alias("token")), "token").groupBy("page", "bad").agg(F.collect_list("item").alias("items")), "baskets")
+    bad = baskets.filter("bad")
+    n = bad.count()
     if n < min_pages:
-        return spark.createDataFrame([], "rule_tokens array<string>, confidence double, index_token string")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_share, min_pages / n), minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.filter(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("rule_tokens"), "confidence")
+        return spark.createDataFrame([], "rule_tokens array<array<string>>, confidence double, index_token string")
+    # half a page less, so that rounding can't raise the count that is asked for
+    sets = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n).fit(bad).freqItemsets
+    sets = stash(sets.select(F.xxhash64(F.array_sort("items")).alias("id"), "items", "freq"), "bad-token-sets")
+    each = sets.select("id", "freq", F.explode("items").alias("item")).join(groups, "item")
+    rules = each.groupBy("id", "freq").agg(F.collect_list("item").alias("items"), F.collect_list("same").alias("rule_tokens"), F.min_by(F.struct("item", "same"), F.struct("n_good", "item")).alias("rarest"))
+    rules = stash(rules, "url-rule-candidates")
+    good = baskets.filter(~F.col("bad")).select("items", F.explode("items").alias("item"))
+    held = good.join(rules.select("id", F.col("items").alias("needed"), F.col("rarest.item").alias("item")), "item").filter(F.size(F.array_except("needed", "items")) == 0)
+    counted = rules.join(held.groupBy("id").agg(F.count(F.lit(1)).alias("n_good")), "id", "left")
+    confidence = F.col("freq") / (F.col("freq") + F.coalesce("n_good", F.lit(0)))
     # a rule that contains a shorter one blocks nothing more, but is harmless
-    counts = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
-    each = rules.select(F.xxhash64(F.array_sort("rule_tokens")).alias("id"), "rule_tokens", "confidence", F.explode("rule_tokens").alias("token"))
-    rarest = each.join(counts, "token").groupBy("id").agg(F.min_by("token", F.struct("count", "token")).alias("index_token"), F.first("rule_tokens").alias("rule_tokens"), F.first("confidence").alias("confidence"))
-    return stash(rarest.select("rule_tokens", "confidence", "index_token"), "url-rules")
+    sure = counted.select("rule_tokens", confidence.alias("confidence"), "rarest").filter(F.col("confidence") >= min_confidence)
+    return stash(sure.select("rule_tokens", "confidence", F.explode("rarest.same").alias("index_token")), "url-rules")
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]] = HOST_RULES) -> DataFrame:
@@ -90,6 +105,6 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str,
     mined = mine_rules(parts.join(flagged, "page_id").select(tokens.alias("tokens"), "bad"))
     undecided = parts.filter("given is null").select("url", tokens.alias("tokens")).distinct()
     looked_up = undecided.select("url", "tokens", F.explode("tokens").alias("index_token")).join(mined, "index_token")
-    hits = looked_up.filter(F.size(F.array_except("rule_tokens", "tokens")) == 0).groupBy("url").agg(F.max("confidence").alias("mined"))
+    hits = looked_up.filter(F.forall("rule_tokens", lambda same: F.arrays_overlap(same, "tokens"))).groupBy("url").agg(F.max("confidence").alias("mined"))
     decided = F.coalesce("given", F.when(F.col("mined").isNotNull(), "block").otherwise("allow"))
     return parts.join(hits, "url", "left").select("page_id", "host", "path", "rule", decided.alias("verdict"), F.when(F.col("given").isNull(), F.col("mined")).alias("mined"))

@@ -1,11 +1,11 @@
 """Find personal data by patterns, and more of it by the contexts they stand in.
 
 Plain patterns find e-mail and IP addresses, card and phone numbers. These seeds
-then teach contexts: the two words before an identifier. Contexts and the values
-seen in them form a graph, over which trust spreads in a few rounds. A context is
-trusted if nearly all it introduces is trusted, a value if its contexts are.
-Contexts that end up with high confidence reveal identifiers that no pattern
-describes.
+then teach contexts: the last word and the last two words before an identifier.
+Contexts and the values seen in them form a graph, over which trust spreads in
+rounds. A context is trusted if nearly all it introduces is known already; what
+else it introduces is then known too, and may teach further contexts. Trusted
+contexts reveal identifiers that no pattern describes.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ linear in long runs of one kind of character; they change no match."""
 CANDIDATE = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]*+[0-9])[A-Za-z0-9@._+-]*+"
 """Whatever looks like an identifier: a run with a digit in it."""
 
+GROUPED = r"(?<![A-Za-z0-9@._+-])\(?[0-9]++\)?(?:[\x20.-]{0,2}+\(?[0-9]{2,}+\)?){1,9}(?![A-Za-z0-9@_])"
+"""A number written in groups, with spaces or brackets between them."""
+
 
 def luhn(digits: Column) -> Column:
     """Whether a number passes the check-sum of payment cards."""
@@ -59,30 +62,52 @@ def seeds(text: Column) -> Column:
     return F.concat(*[accepted(order, kind) for order, kind in enumerate(PATTERNS)])
 
 
-def context(before: Column) -> Column:
-    """The last two words before an identifier, lower-cased; empty if there are fewer."""
-    return F.lower(F.regexp_extract(before, r"([^\s]+)\s+([^\s]+)\s*$", 0))
+def candidates(text: Column, known: Column) -> Column:
+    """Spans that may be identifiers and overlap none of the ``known`` ones.
+
+    Numbers in groups are taken whole if they have as many digits as a phone or
+    card number; everything else ends at a space.
+    """
+
+    def apart(spans: Column, taken: Column) -> Column:
+        return F.filter(spans, lambda o: ~F.exists(taken, lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+
+    digits = lambda s: F.length(F.regexp_replace(s["match"], "[^0-9]", ""))
+    grouped = apart(F.filter(sp.located(sp.matches(text, GROUPED), "", 9), lambda s: digits(s).between(7, 19)), known)
+    return F.concat(grouped, apart(sp.located(sp.matches(text, CANDIDATE), "", 9), F.concat(known, grouped)))
+
+
+def contexts(before: Column) -> Column:
+    """The last word before an identifier and the last two, lower-cased, as far as there are any."""
+    last = F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1))
+    previous = F.lower(F.regexp_extract(before, r"(\S+)\s+\S+\s*$", 1))
+    return F.filter(F.array(last, F.when(previous != "", F.concat_ws(" ", previous, last))), lambda c: c != "")
 
 
-def trusted_contexts(seen: DataFrame, min_values: int = 20, confidence: float = 0.9, rounds: int = 3) -> DataFrame:
+def trusted_contexts(seen: DataFrame, min_values: int = 20, confidence: float = 0.9, rounds: int = 10) -> DataFrame:
     """Contexts that introduce one kind of identifier: ``context``, ``kind``, ``trust``.
 
     ``seen`` has ``context``, ``value`` and ``kind`` (null for candidates). A context
-    needs ``min_values`` different seeds of the kind. Its trust is the mean over its
-    values, where a seed counts 1 and a candidate as much as its best context did
-    in the round before.
+    needs ``min_values`` different known values of the kind. Its trust is the mean
+    over all its values, where a seed counts 1, a value known from contexts trusted
+    in earlier rounds as much as the best of these, and any other 0. A context thus
+    never vouches for itself. Rounds end when no context is added.
     """
-    values = seen.filter("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("seed"))
-    known = values.groupBy("context", F.col("seed").alias("kind")).agg(F.count("seed").alias("seeds")).filter(F.col("seeds") >= min_values)
-    graph = stash(values.join(known.select("context", "kind"), "context"), "context-graph")
-    own = F.when(F.col("seed") == F.col("kind"), 1.0)
-    trust = graph.groupBy("context", "kind").agg(F.avg(F.coalesce(own, F.lit(0.0))).alias("trust"))
+    values = seen.select("context", "value").distinct()
+    sizes = values.groupBy("context").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_values)
+    graph = stash(values.join(sizes, "context"), "context-graph")
+    known = stash(seen.filter("kind is not null").groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("trust")), "known-values")
+    trusted = None
     for _ in range(rounds):
-        open_values = graph.filter("seed is null").join(trust, ["context", "kind"]).groupBy("value", "kind").agg(F.max("trust").alias("belief"))
-        scored = graph.join(open_values, ["value", "kind"], "left")
-        score = F.coalesce(own, F.when(F.col("seed").isNull(), F.col("belief")), F.lit(0.0))
-        trust = stash(scored.groupBy("context", "kind").agg(F.avg(score).alias("trust")), "context-trust")
-    return trust.filter(F.col("trust") >= confidence)
+        scored = graph.join(known, "value").groupBy("context", "kind").agg((F.sum("trust") / F.first("n")).alias("trust"), F.count(F.lit(1)).alias("known"))
+        added = scored.filter((F.col("known") >= min_values) & (F.col("trust") >= confidence)).drop("known")
+        added = stash(added if trusted is None else added.join(trusted, "context", "left_anti"), "context-trust")
+        trusted = added if trusted is None else trusted.union(added)
+        if added.isEmpty():
+            break
+        gained = graph.join(added, "context").join(known, "value", "left_anti").groupBy("value").agg(F.max_by("kind", "trust").alias("kind"), F.max("trust").alias("trust"))
+        known = known.union(stash(gained, "known-values"))
+    return trusted
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -94,19 +119,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     columns = [c for c in docs.columns if c not in ("text", "seeds", "found")]
     with_digits = F.when(text.rlike("[0-9@]"), text)
-    spans = docs.select(*columns, with_digits.alias("text")).select(*columns, seeds(text).alias("seeds"), sp.located(sp.matches(text, CANDIDATE), "", 9).alias("others"))
-    free = F.filter("others", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    spans = stash(spans.select(*columns, "seeds", free.alias("others")), "personal-data")
+    spans = docs.select(*columns, with_digits.alias("text")).select(*columns, text, seeds(text).alias("seeds"))
+    spans = stash(spans.select(*columns, "seeds", candidates(text, F.col("seeds")).alias("others")), "personal-data")
     each = spans.select(F.explode(F.concat("seeds", "others")).alias("s"))
-    seen = each.select(context(F.col("s.before")).alias("context"), F.col("s.match").alias("value"), F.when(F.col("s.kind") != "", F.col("s.kind")).alias("kind"))
-    best = trusted_contexts(seen).groupBy("context").agg(F.max_by("kind", "trust").alias("kind"))
+    seen = each.select(F.explode(contexts(F.col("s.before"))).alias("context"), F.col("s.match").alias("value"), F.when(F.col("s.kind") != "", F.col("s.kind")).alias("kind"))
+    trusted = trusted_contexts(seen)
     # candidates are looked up one by one; the rows they came from are rejoined by number
     rows = spans.withColumn("row", F.monotonically_increasing_id())
     lookups = rows.filter(F.size("others") > 0).select("row", F.explode("others").alias("s"))
     order = F.array_position(F.array(*[F.lit(k) for k in PATTERNS]), F.col("kind")).cast("int") - 1
-    revealed = lookups.withColumn("context", context(F.col("s.before"))).join(best, "context").select(
-        "row", F.col("s").withField("kind", F.col("kind")).withField("order", order).alias("s")
-    )
+    told = lookups.select("row", "s", F.explode(contexts(F.col("s.before"))).alias("context")).join(trusted, "context")
+    best = told.groupBy("row", "s").agg(F.max_by("kind", "trust").alias("kind"))
+    revealed = best.select("row", F.col("s").withField("kind", F.col("kind")).withField("order", order).alias("s"))
     more = revealed.groupBy("row").agg(F.collect_list("s").alias("more"))
     none = F.array().cast(f"array<{sp.SPAN}>")
     return rows.join(more, "row", "left").select(*columns, "seeds", F.concat("seeds", F.coalesce("more", none)).alias("found"))

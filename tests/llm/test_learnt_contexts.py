@@ -17,3 +17,9 @@ def test_found_values_teach_contexts_and_numbers_are_whole(spark):
     got = found(spark, texts)
     assert all(got[400 + i] == got[430 + i] == [("phone", x)] for i, x in enumerate(numbers))
     assert got[460] == [("phone", "(555) 010-9999")] and got[461] == []
+
+
+def test_a_context_does_not_vouch_for_itself(spark):
+    texts = [f"the server version 10.0.0.{i} runs" for i in range(20)] + [f"the server version 3.{i} runs" for i in range(25)]
+    got = found(spark, texts)
+    assert all(got[i] for i in range(20)) and not any(got[20 + i] for i in range(25))

@@ -9,6 +9,8 @@ whole text of a fitting size is compared, and every window of a template's lengt
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,37 @@ NOTICES = {
 }
 """Short notices and the granting clauses of common licences."""
 
+GNU_HEADER = (
+    "{what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software "
+    "Foundation, either version {version} of the License, or (at your option) any later version. {what} is distributed in the hope that it will be "
+    "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} "
+    "for more details. You should have received a copy of the GNU {name} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+
+HEADERS = {
+    "apache-2.0-header": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may '
+        "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
+        'distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See '
+        "the License for the specific language governing permissions and limitations under the License."
+    ),
+    "mpl-2.0-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "gpl-2.0-header": GNU_HEADER.format(what="This program", name="General Public License", version="2"),
+    "gpl-3.0-header": GNU_HEADER.format(what="This program", name="General Public License", version="3"),
+    "lgpl-2.1-header": GNU_HEADER.format(what="This library", name="Lesser General Public License", version="2.1"),
+    "lgpl-3.0-header": GNU_HEADER.format(what="This library", name="Lesser General Public License", version="3"),
+    "agpl-3.0-header": GNU_HEADER.format(what="This program", name="Affero General Public License", version="3"),
+}
+"""What the licences ask to be put at the top of a file."""
+
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    """Short notices, file headers and, from the folder ``licenses``, full texts."""
+    full = {f"{path.stem}-text": path.read_text(encoding="utf-8") for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))}
+    return spark.createDataFrame(list((NOTICES | HEADERS | full).items()), "license string, text string")
 
 
 def normal_words(text: Column) -> Column:

@@ -1,10 +1,10 @@
-"""Similarity join of documents on word n-grams by a MinHash forest.
+"""Similarity join of documents on word n-grams by MinHash bands.
 
-A document is the set of its word five-grams. Several trees each sort documents
-by a sequence of MinHash values; documents that share a long prefix in some tree
-are likely similar. Prefixes start at full length and are shortened until a pair
-at the threshold is found with the target probability, and every pair found is
-compared exactly.
+A document is the set of its word five-grams. Several bands, here called trees,
+each give it the hash of a few MinHash values; documents that share one in some
+tree are likely similar. The number of values is the largest at which a pair at
+the threshold is still found with the target probability, and every pair found
+is compared exactly.
 """
 
 from __future__ import annotations

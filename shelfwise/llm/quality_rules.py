@@ -154,17 +154,23 @@ def fit_quality_model(statistics: DataFrame, min_peers: int = 50) -> DataFrame:
 
     Documents that fail the plain limits are left out. Sources of fewer than
     ``min_peers`` documents share one estimate per language; if even the shared
-    group is smaller, it gets none.
+    group is smaller, they are compared with all documents of the language. Languages
+    of fewer documents get no estimate: others differ in word length by nature.
     """
     good = statistics.filter(~F.col("base_failed")).select(
         _group("lang", "source").alias("origin"), _group("lang").alias("pool"), *[F.expr(x).alias(n) for n, (x, _) in FEATURES.items()]
     )
     sizes = good.groupBy("origin", "pool").count()
-    sizes = sizes.select("origin", F.when(F.col("count") >= min_peers, F.col("origin")).otherwise(F.col("pool")).alias("peers"), "count")
-    enough = sizes.groupBy("peers").agg(F.sum("count").alias("total")).filter(F.col("total") >= min_peers)
-    groups = stash(sizes.join(enough, "peers").select("origin", "peers"), "peers")
-    vectors = good.join(groups, "origin").select("peers", *FEATURES)
-    return groups.join(minimum_covariance(vectors, {n: floor for n, (_, floor) in FEATURES.items()}), "peers").drop("peers")
+    small = F.when(F.col("count") < min_peers, F.col("count"))
+    pools = sizes.groupBy("pool").agg(F.sum(small).alias("in_small"), F.sum("count").alias("in_all"))
+    own = F.when(F.col("count") >= min_peers, F.col("origin")).when(F.col("in_small") >= min_peers, F.col("pool"))
+    whole = F.when(F.col("in_all") >= min_peers, F.concat(F.lit("all"), "pool"))
+    groups = stash(sizes.join(pools, "pool").select("origin", "pool", own.isNull().alias("whole"), F.coalesce(own, whole).alias("peers")), "peers")
+    # where a whole language serves as peers, all its sources take part in that estimate too
+    languages = groups.filter("whole and peers is not null").select("pool", "peers").distinct()
+    members = groups.filter("not whole").select("origin", "peers").union(groups.select("origin", "pool").join(languages, "pool").select("origin", "peers"))
+    vectors = good.join(members, "origin").select("peers", *FEATURES)
+    return groups.join(minimum_covariance(vectors, {n: floor for n, (_, floor) in FEATURES.items()}), "peers").drop("peers", "pool", "whole")
 
 
 def judge(statistics: DataFrame, model: DataFrame, cutoff: float = 36.0) -> DataFrame:

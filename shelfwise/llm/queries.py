@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.stash import stash_path
-from shelfwise.llm import bpe, decontaminate, forest_join, license_scan, line_dedup, personal_data, quality_rules, secret_scan, training_order, url_rules
+from shelfwise.llm import bpe, decontaminate, forest_join, importance, license_scan, line_dedup, packing, personal_data, quality_rules, secret_scan, training_order, url_rules
 from shelfwise.llm import spans as sp
 from shelfwise.llm.storage import stash
 
@@ -22,9 +22,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names, by default byte-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +97,13 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
     )
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document, and the rank of those drawn to resemble the benchmark."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("token_ids")

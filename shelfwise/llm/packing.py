@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,19 +79,26 @@ def segments(texts: pa.Array, special: list[str]) -> tuple[pa.Array, np.ndarray]
     return parts.take(pa.array(some)), np.diff(np.searchsorted(cuts[some], offsets - offsets[0]))
 
 
-def encode_distinct(parts: list[str], tokenizer: Tokenizer, together: int = 200) -> list[np.ndarray]:
-    """Token ids of each part. A mark between parts lets many be encoded in one call."""
+def encode_distinct(parts: list[str], tokenizer: Tokenizer, together: int = 200) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids of all parts, where each part's begin and how many it has.
+
+    A mark behind every part lets many be encoded in one call.
+    """
     mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    joined = [i for i, p in enumerate(parts) if MARK not in p] if len(mark) == 1 else []
-    out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(parts)
-    groups = [joined[i : i + together] for i in range(0, len(joined), together)]
-    for group in groups:
-        ids = np.array(tokenizer.encode(f" {MARK} ".join(parts[i] for i in group), add_special_tokens=False).ids, np.uint32)
-        for i, found in zip(group, np.split(ids, np.flatnonzero(ids == mark[0])), strict=True):
-            out[i] = found[found != mark[0]]
-    for i in set(range(len(parts))).difference(joined):
-        out[i] = np.array(tokenizer.encode(parts[i], add_special_tokens=False).ids, np.uint32)
-    return out
+    joined = np.array([MARK not in p for p in parts], bool) & (len(mark) == 1)
+    marked = [parts[i] for i in np.flatnonzero(joined)]
+    groups = [f" {MARK} ".join([*marked[i : i + together], ""]) for i in range(0, len(marked), together)]
+    alone = [parts[i] for i in np.flatnonzero(~joined)]
+    coded = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in [*groups, *alone]]
+    stream = np.concatenate([np.zeros(0, np.uint32), *coded[: len(groups)]])
+    marks = stream == mark[0]
+    sizes = np.zeros(len(parts), np.int64)
+    sizes[joined] = np.diff(np.flatnonzero(marks), prepend=-1) - 1
+    sizes[~joined] = [len(x) for x in coded[len(groups) :]]
+    begins = np.zeros(len(parts), np.int64)
+    order = np.r_[np.flatnonzero(joined), np.flatnonzero(~joined)]
+    begins[order] = np.cumsum(sizes[order]) - sizes[order]
+    return np.concatenate([stream[~marks], *coded[len(groups) :]]), begins, sizes
 
 
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
@@ -98,13 +106,12 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     parts, counts = segments(texts, special)
     coded = parts.dictionary_encode()
-    known = [*encode_distinct(coded.dictionary.to_pylist(), tokenizer), np.array([END], np.uint32)]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    begins = np.cumsum(sizes) - sizes
-    code = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(counts), len(known) - 1)
+    known, begins, sizes = encode_distinct(coded.dictionary.to_pylist(), tokenizer)
+    known, begins, sizes = np.r_[known, np.uint32(END)], np.r_[begins, len(known)], np.r_[sizes, 1]
+    code = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(sizes) - 1)
     lengths = sizes[code]
     ends = np.cumsum(lengths)
-    ids = np.concatenate(known)[np.repeat(begins[code] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+    ids = known[np.repeat(begins[code] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
     closed = np.cumsum(counts + 1)
     return ids, np.r_[0, ends[closed - 1]] if len(closed) else np.zeros(1, np.int64)
 
@@ -122,7 +129,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
         coder.no_padding()
         for batch in batches:
             texts = batch.column("text")
-            ends, low = np.cumsum(pa.compute.binary_length(texts).to_numpy()), 0
+            ends, low = np.cumsum(pc.binary_length(texts).to_numpy()), 0
             while low < len(texts):
                 high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK_BYTES, "right")))
                 ids, begins = encode_texts(texts.slice(low, high - low), coder)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,16 +123,16 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _width(*tables: pa.Table) -> int:
-    return max((pa.compute.max(pa.compute.list_value_length(t["vector"])).as_py() or 0 for t in tables), default=0)
+    return max((pc.max(pc.list_value_length(t["vector"])).as_py() or 0 for t in tables), default=0)
 
 
-def meet(anchors: DataFrame, rows: DataFrame, group: Column, compare, schema: str) -> DataFrame:
-    """Let all anchors and rows of equal ``group`` meet in cells, each compared by ``compare(anchors, rows)``.
+def meet(anchors: DataFrame, rows: DataFrame, group: str, compare, schema: str) -> DataFrame:
+    """Let all anchors and rows with equal ``group`` meet in cells, each compared by ``compare(anchors, rows)``.
 
     A group is cut into blocks of anchors and of rows, and every two of them share a
     cell. So a large group is many cells, and none grows with the data.
     """
-    left, right = anchors.withColumn("group", group), rows.withColumn("group", group)
+    left, right = anchors.withColumn("group", F.col(group).cast("long")), rows.withColumn("group", F.col(group).cast("long"))
     sizes = right.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("row_blocks"))
     sizes = stash(left.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / CELL_ANCHORS).cast("int").alias("anchor_blocks")).join(sizes, "group"), "cells")
 
@@ -204,13 +205,14 @@ def hard_negatives(
     ``negative_id``, ``positive_score`` and ``negative_score``; no row where nothing
     fits. Scores are exact below 2^53. Vectors of unequal size are filled up with zeros.
     """
-    table = stash(scaled_vectors(rows, scale), "scaled-vectors")
+    # positives meet by label, negatives in one group
+    table = stash(scaled_vectors(rows, scale).withColumn("whole", F.lit(0)), "scaled-vectors")
     anchors = table.filter(is_anchor)
-    pairs = meet(anchors, table, F.col("label").cast("long"), _positives(positives), "anchor_id long, positive_id long, positive_score long")
+    pairs = meet(anchors, table, "label", _positives(positives), "anchor_id long, positive_id long, positive_score long")
     nearest = top_n_per_group(pairs, ["anchor_id"], [F.desc("positive_score"), "positive_id"], positives)
     told = nearest.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
     with_positives = stash(anchors.join(told, "vec_id"), "anchors")
     schema = "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"
-    found = meet(with_positives, table, F.lit(0).cast("long"), _negatives(negatives, *shares), schema)
+    found = meet(with_positives, table, "whole", _negatives(negatives, *shares), schema)
     ranked = top_n_per_group(found, ["anchor_id", "positive_id"], [F.desc("negative_score"), "negative_id"], negatives)
     return ranked.select("anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score")

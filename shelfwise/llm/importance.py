@@ -17,6 +17,7 @@ from operator import itemgetter
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,7 +94,7 @@ def run_buckets(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarra
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
     """Texts of a batch in blocks of a bounded size, and where each block begins."""
     texts = batch.column(batch.num_columns - 1)
-    ends = np.cumsum(pa.compute.binary_length(texts).to_numpy())
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
     low = 0
     while low < len(ends):
         high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK_BYTES, "right")))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,25 +93,14 @@ def report_suite(spark: SparkSession, raw: Mapping[str, DataFrame], target: str)
 
 
 def save_segment_model(model: segmentation.SegmentModel, target: str) -> None:
-    """Store scaler, centroids, label map and the Spark K-means model under ``target``."""
-    write_tables({"scaler": model.scaler, "centers": model.centers, "label_map": model.label_map}, target)
-    if model.kmeans is not None:
-        model.kmeans.write().overwrite().save(f"{target.rstrip('/')}/kmeans_model")
+    """Store scaler and centroids under ``target``."""
+    write_tables({"scaler": model.scaler, "centers": model.centers}, target)
 
 
 def load_segment_model(spark: SparkSession, target: str) -> segmentation.SegmentModel:
-    """Reload what :func:`save_segment_model` stored.
-
-    A fit with at most one cluster has no Spark K-means model; its centroid
-    table alone assigns labels.
-    """
-    base = target.rstrip("/")
-    scaler = spark.read.parquet(table_path(base, "scaler"))
-    centers = spark.read.parquet(table_path(base, "centers"))
-    label_map = spark.read.parquet(table_path(base, "label_map"))
-    single_cluster = label_map.count() <= 1
-    kmeans = None if single_cluster else KMeansModel.load(f"{base}/kmeans_model")
-    return segmentation.SegmentModel(scaler=scaler, centers=centers, kmeans=kmeans, label_map=label_map, cost=float("nan"))
+    """Reload what :func:`save_segment_model` stored."""
+    scaler, centers = (spark.read.parquet(table_path(target, name)) for name in ("scaler", "centers"))
+    return segmentation.SegmentModel(scaler=scaler, centers=centers, cost=float("nan"))
 
 
 def segmentation_job(

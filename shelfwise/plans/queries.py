@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stash import stash
 from shelfwise.operators import customers as cust
 from shelfwise.operators import normalize as nz
 from shelfwise.operators import approx, backtest, cohorts, quality, recommend, reports, rules, segmentation, segments, synthetic, warehouse
@@ -24,7 +25,7 @@ from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import is_missing, read_sources, write_tables
 
 
-JOB_LAYOUT = "7"
+JOB_LAYOUT = "8"
 """Layout version of job folders (stored models, streaming state, outputs). A
 change to what jobs store bumps it, so no run resumes state of another layout."""
 
@@ -370,13 +371,13 @@ def sql_over_warehouse(spark: SparkSession, data_dir: str, query: str = REVENUE_
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population std of every purchase feature."""
-    matrix = warehouse.customer_product_matrix(Sources(spark, data_dir).purchases)
+    matrix = stash(warehouse.customer_product_matrix(Sources(spark, data_dir).purchases), "matrix")
     return segmentation.feature_scaling(matrix)
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised features of every listed (customer, product) pair."""
-    matrix = warehouse.customer_product_matrix(Sources(spark, data_dir).purchases)
+    matrix = stash(warehouse.customer_product_matrix(Sources(spark, data_dir).purchases), "matrix")
     return segmentation.customer_features(matrix, segmentation.feature_scaling(matrix))
 
 

@@ -87,9 +87,8 @@ def test_segmentation_job_stores_everything(spark):
     rows = {r["customer_id"]: r["segment"] for r in table.collect()}
     assert set(rows) == {1, 2, 3, 4, 5}
     assert rows[5] is None and rows[1] == 0
-    for name in ("customer_segments", "scaler", "centers", "label_map", "elbow_curve", "projection"):
+    for name in ("customer_segments", "scaler", "centers", "elbow_curve", "projection"):
         assert os.path.isdir(os.path.join(target, f"{name}.parquet")), name
-    assert os.path.isdir(os.path.join(target, "kmeans_model"))
     curve = spark.read.parquet(os.path.join(target, "elbow_curve.parquet")).orderBy("k").collect()
     assert [r["k"] for r in curve] == [1, 2, 3] and curve[0]["cost"] == 20.0
     model = jobs.load_segment_model(spark, target)

@@ -18,7 +18,7 @@ def test_products_and_customers(spark):
     products = synthetic.generate_products(spark, 50, seed=1)
     customers = synthetic.generate_customers(spark, 500, seed=1, as_of=AS_OF)
     p = products.agg(F.count("*"), F.min("price"), F.max("price"), F.countDistinct("category")).first()
-    assert p[0] == 50 and p[1] >= 10 and p[2] <= 500 and p[3] <= 6
+    assert p[0] == 50 and p[1] >= 10 and p[2] <= 500 and p[3] <= len(synthetic.DEFAULT_CATEGORIES)
     c = customers.agg(F.count("*"), F.min("signup_date"), F.max("signup_date"), F.countDistinct("city")).first()
     assert c[0] == 500 and c[1] >= AS_OF - dt.timedelta(days=364) and c[2] <= AS_OF and c[3] <= 6
 

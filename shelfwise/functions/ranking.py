@@ -70,3 +70,19 @@ def global_rank(df: DataFrame, order_cols: Sequence[Column | str], rank_col: str
         firsts = ranked.groupBy(*group_cols).agg(F.min(rank_col).alias("_first"))
         ranked = ranked.join(firsts, list(group_cols)).withColumn(rank_col, F.col(rank_col) - F.col("_first") + F.lit(1)).drop("_first")
     return ranked.drop("_row_id", "_part", "_pos", "_offset")
+
+
+def running_total(df: DataFrame, order_cols: Sequence[str], amount: str) -> DataFrame:
+    """Add ``total``: the sum of ``amount`` over a row and all before it, without one big task.
+
+    As in :func:`global_rank`, rows are sorted in ranges and stored once; each range
+    then starts from the sum of those before it.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(partitions, *order_cols).withColumn("_part", F.spark_partition_id())
+    placed = stash(placed, "ranges")
+    sums = placed.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))  # one row per range
+    within = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.join(F.broadcast(offsets), "_part").withColumn("total", F.col("_offset") + within).drop("_part", "_offset")

@@ -1,12 +1,16 @@
-"""Customer behaviour over time: retention by cohort, and recency-frequency-spend scores."""
+"""Customer behaviour over time: retention, scores, snapshots, reminders, and sales at every level."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import line_total
-from shelfwise.functions.ranking import global_rank
+from shelfwise.functions.columns import MICROS_PER_DAY, line_total
+from shelfwise.functions.ranking import running_total
+from shelfwise.functions.stash import stash
 from shelfwise.operators.normalize import TYPED_SOURCES_SQL
 from shelfwise.operators.warehouse import buyer_purchases, customer_activity
 from shelfwise.schemas import TOTAL
@@ -69,21 +73,14 @@ FROM grid g LEFT JOIN active a ON g.cohort_month = a.cohort_month AND g.months_s
 """Retention and revenue per cohort and month."""
 
 
-def _score(buyers: DataFrame, value: str, worst_first: Column, name: str) -> DataFrame:
-    """Add a score of 1 to 5: the fifth of all buyers that are strictly worse, plus one."""
-    placed = global_rank(buyers, [worst_first, F.asc("customer_id")], rank_col="_place")
-    # one row per value; its first place tells how many buyers are worse
-    worse = placed.groupBy(value).agg((F.min("_place") - 1).alias("_worse"))
-    total = placed.agg(F.count(F.lit(1)).alias("_buyers"))
-    scored = placed.drop("_place").join(worse, value).join(F.broadcast(total))
-    return scored.withColumn(name, F.expr("1 + (5 * _worse) div _buyers").cast("int")).drop("_worse", "_buyers")
-
-
 def customer_rfm(purchases: DataFrame) -> DataFrame:
     """Every buyer scored 1 to 5 on recency, number of purchases and spend.
 
-    Recency counts from the latest purchase of all, guests included. Equal
-    values get equal scores, so a score may have no buyers.
+    Recency counts from the latest purchase of all, guests included. A score is 1
+    plus the fifths of all buyers that are strictly worse. So it depends on four
+    values only, which are found from the number of buyers of each distinct value;
+    the buyers themselves are never sorted. Equal values get equal scores, so a score
+    may have no buyers.
     """
     latest = purchases.agg(F.max("purchase_date").alias("_latest"))
     recent = buyer_purchases(purchases).groupBy("customer_id").agg(F.max("purchase_date").alias("_last"))
@@ -93,10 +90,21 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
         .join(F.broadcast(latest))
         .select("customer_id", F.date_diff("_latest", "_last").alias("recency_days"), "purchase_count", "total_spend")
     )
-    buyers = _score(buyers, "recency_days", F.desc("recency_days"), "recency_score")
-    buyers = _score(buyers, "purchase_count", F.asc("purchase_count"), "frequency_score")
-    buyers = _score(buyers, "total_spend", F.asc("total_spend"), "spend_score")
-    return buyers.select("customer_id", "recency_days", "purchase_count", "total_spend", "recency_score", "frequency_score", "spend_score")
+    buyers = stash(buyers, "buyers")
+    n = buyers.count()
+    # each measure as a number that rises with the buyer's worth
+    worth = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("purchase_count"), "spend_score": F.col("total_spend")}
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("measure"), value.cast(TOTAL).alias("value")) for i, value in enumerate(worth.values())]))
+    values = buyers.select(each.alias("m")).groupBy("m.measure", "m.value").agg(F.count(F.lit(1)).alias("n"))
+    summed = running_total(values, ["measure", "value"], "n")
+    reached = 5 * (F.col("total") - F.col("measure") * n)  # the measures before have n buyers each
+    limits = [F.min(F.when((F.col("measure") == i) & (reached >= fifth * n), F.col("value"))) for i in range(len(worth)) for fifth in range(1, 5)]
+    found = list(summed.agg(*limits).first())
+    scores = []
+    for i, (name, value) in enumerate(worth.items()):
+        above = [F.when(value > F.lit(limit).cast(TOTAL), 1).otherwise(0) for limit in found[4 * i : 4 * i + 4]]
+        scores.append((1 + above[0] + above[1] + above[2] + above[3]).cast("int").alias(name))
+    return buyers.select("customer_id", "recency_days", "purchase_count", "total_spend", *scores)
 
 
 CUSTOMER_RFM_SQL = TYPED_SOURCES_SQL + """
@@ -112,3 +120,112 @@ SELECT *,
 FROM buyers
 """
 """Recency, frequency and spend scores of every buyer."""
+
+
+FIRST_DAYS = tuple(date(2026, month, 1) for month in range(2, 8))
+
+
+def customer_snapshots(purchases: DataFrame, snapshot_dates: Sequence[date] = FIRST_DAYS) -> DataFrame:
+    """Each buyer's figures at past dates, from the purchases recorded before them.
+
+    A purchase counts from the first snapshot after 00:00 UTC of which it was already
+    recorded, whenever it was made; so later records never change a snapshot. Rows are
+    summed per product first, which counts products without another shuffle of the log.
+    """
+    days = F.array(*[F.lit(d) for d in snapshot_dates])
+    known = F.filter(days, lambda day: F.unix_micros("recorded_at") < F.unix_date(day).cast("bigint") * MICROS_PER_DAY)
+    seen = buyer_purchases(purchases).select(F.explode(known).alias("snapshot_date"), "customer_id", "product_id", "purchase_date", line_total().alias("spend"))
+    recent = F.col("purchase_date").between(F.date_sub("snapshot_date", 30), F.date_sub("snapshot_date", 1))
+    products = seen.groupBy("snapshot_date", "customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("spend").alias("spend"), F.max("purchase_date").alias("last"), F.count_if(recent).alias("recent")
+    )
+    return products.groupBy("snapshot_date", "customer_id").agg(
+        F.sum("n").alias("purchase_count"),
+        F.count(F.lit(1)).alias("product_count"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(TOTAL).alias("total_spend"),
+        F.max("last").alias("last_purchase_date"),
+        F.sum("recent").alias("recent_count"),
+    )
+
+
+CUSTOMER_SNAPSHOTS_SQL = TYPED_SOURCES_SQL + """
+, days AS (SELECT unnest(generate_series(DATE '2026-02-01', DATE '2026-07-01', INTERVAL 1 MONTH))::DATE AS snapshot_date)
+SELECT snapshot_date, customer_id, count(*) AS purchase_count, count(DISTINCT product_id) AS product_count,
+       CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(38,2)) AS total_spend, max(purchase_date) AS last_purchase_date,
+       count(*) FILTER (purchase_date >= snapshot_date - 30 AND purchase_date < snapshot_date) AS recent_count
+FROM typed_purchases p JOIN days d ON p.recorded_at < d.snapshot_date::TIMESTAMP
+WHERE customer_id IS NOT NULL GROUP BY snapshot_date, customer_id
+"""
+"""Figures known about each buyer at the start of every month."""
+
+
+def buy_again_reminders(customers: DataFrame, products: DataFrame, purchases: DataFrame, min_dates: int = 3, days_ahead: int = 30) -> DataFrame:
+    """Products that customers buy regularly and whose next purchase falls due soon.
+
+    A product bought on ``min_dates`` days or more is due again after the mean gap
+    between them, rounded up. It is listed if that lies within ``days_ahead`` days
+    after the latest purchase of all.
+    """
+    latest = purchases.agg(F.max("purchase_date").alias("_latest"))
+    dates = buyer_purchases(purchases).select("customer_id", "product_id", "purchase_date").distinct()
+    regular = dates.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("date_count"), F.min("purchase_date").alias("_first"), F.max("purchase_date").alias("last_purchase_date")
+    )
+    gap = F.date_diff("last_purchase_date", "_first") / (F.col("date_count") - 1)
+    due = regular.filter(F.col("date_count") >= min_dates).withColumn("usual_gap_days", gap)
+    due = due.withColumn("due_date", F.date_add("last_purchase_date", F.ceil("usual_gap_days").cast("int")))
+    soon = due.join(F.broadcast(latest)).filter(F.date_diff("due_date", "_latest").between(1, days_ahead))
+    listed = soon.join(products.select("product_id"), "product_id", "left_semi").join(customers.select("customer_id"), "customer_id", "left_semi")
+    return listed.select("customer_id", "product_id", "date_count", "last_purchase_date", "usual_gap_days", "due_date")
+
+
+BUY_AGAIN_REMINDERS_SQL = TYPED_SOURCES_SQL + """
+, regular AS (
+    SELECT customer_id, product_id, count(DISTINCT purchase_date) AS date_count, max(purchase_date) AS last_purchase_date,
+           (max(purchase_date) - min(purchase_date)) / (count(DISTINCT purchase_date) - 1) AS usual_gap_days
+    FROM typed_purchases WHERE customer_id IN (SELECT customer_id FROM customers) AND product_id IN (SELECT product_id FROM products)
+    GROUP BY customer_id, product_id HAVING count(DISTINCT purchase_date) >= 3
+), due AS (SELECT *, last_purchase_date + CAST(ceil(usual_gap_days) AS INTEGER) AS due_date FROM regular)
+SELECT * FROM due
+WHERE due_date - (SELECT max(purchase_date) FROM typed_purchases) BETWEEN 1 AND 30
+"""
+"""Regular purchases that fall due within 30 days."""
+
+
+def sales_cube(purchases: DataFrame, products: DataFrame, customers: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Purchases, orders, buyers and revenue by month, category and city, and for every total.
+
+    A flag tells a totalled column (null) from an unknown category or city (null as
+    well). Orders and buyers count once in each row, so totals can be lower than the
+    sum of their parts.
+    """
+    sold = (
+        purchases.join(products.select("product_id", "category"), "product_id", "left")
+        .join(customers.select("customer_id", "city"), "customer_id", "left")
+        .join(baskets.select("purchase_id", "basket_id").distinct(), "purchase_id", "left")
+        .select(F.trunc("purchase_date", "month").alias("month"), "category", "city", "customer_id", "basket_id", line_total().alias("spend"))
+    )
+    levels = ["month", "category", "city"]
+    flags = [(F.grouping(level) == 1).alias(flag) for level, flag in zip(levels, ("all_months", "all_categories", "all_cities"))]
+    cube = sold.cube(*levels).agg(
+        *flags,
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.count_distinct("basket_id").alias("order_count"),
+        F.count_distinct("customer_id").alias("buyer_count"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(TOTAL).alias("revenue"),
+    )
+    return cube.filter("purchase_count > 0").select("all_months", "all_categories", "all_cities", *levels, "purchase_count", "order_count", "buyer_count", "revenue")
+
+
+SALES_CUBE_SQL = TYPED_SOURCES_SQL + """
+, sold AS (
+    SELECT date_trunc('month', purchase_date)::DATE AS month, category, city, p.customer_id, basket_id, quantity * unit_price AS spend
+    FROM typed_purchases p LEFT JOIN typed_products USING (product_id) LEFT JOIN typed_customers c ON p.customer_id = c.customer_id
+    LEFT JOIN (SELECT DISTINCT purchase_id, basket_id FROM purchase_baskets) b ON p.purchase_id = b.purchase_id
+)
+SELECT grouping(month) = 1 AS all_months, grouping(category) = 1 AS all_categories, grouping(city) = 1 AS all_cities, month, category, city,
+       count(*) AS purchase_count, count(DISTINCT basket_id) AS order_count, count(DISTINCT customer_id) AS buyer_count,
+       CAST(coalesce(sum(spend), 0) AS DECIMAL(38,2)) AS revenue
+FROM sold GROUP BY CUBE (month, category, city) HAVING count(*) > 0
+"""
+"""Sales at every level of month, category and city."""

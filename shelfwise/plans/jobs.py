@@ -7,6 +7,7 @@ left) and returns a small DataFrame describing what it wrote.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +19,19 @@ from shelfwise.operators import reports, segmentation, warehouse
 from shelfwise.schemas import RECOMMENDATION_COLUMNS
 from shelfwise.sources.export import export_csv, read_export
 from shelfwise.sources.tables import table_path, write_tables
+from shelfwise.sources.versions import changed_rows, new_version, publish, read_version
 
-WAREHOUSE_TABLES = (
-    "customers",
-    "products",
-    "customer_product_matrix",
-    "customer_spend",
-    "customer_purchase_counts",
-    "customer_top_products",
-    "enriched_purchases",
-    "product_popularity",
-)
-"""The eight warehouse tables, in build order."""
+WAREHOUSE_TABLES = {
+    "customers": ["customer_id"],
+    "products": ["product_id"],
+    "customer_product_matrix": ["customer_id", "product_id"],
+    "customer_spend": ["customer_id"],
+    "customer_purchase_counts": ["customer_id"],
+    "customer_top_products": ["customer_id", "rank"],
+    "enriched_purchases": ["purchase_id"],
+    "product_popularity": ["product_id"],
+}
+"""The eight warehouse tables and the key of each."""
 
 
 def _written_counts(spark: SparkSession, paths: Mapping[str, str], key: str) -> DataFrame:
@@ -67,6 +69,38 @@ def build_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], target: s
     return _written_counts(spark, {name: paths[name] for name in WAREHOUSE_TABLES}, "table_name")
 
 
+def publish_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], base: str) -> tuple[str, DataFrame]:
+    """Build all eight tables as a new version under ``base``, then make it the current one.
+
+    Readers keep the previous version until the last table is written. Returns the
+    version's name and the row count of each table.
+    """
+    version, folder = new_version(base)
+    counts = build_warehouse(spark, raw, folder)
+    publish(spark, base, version)
+    return version, counts
+
+
+SNAPSHOT_CUTOFF = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
+def warehouse_versions(spark: SparkSession, raw: Mapping[str, DataFrame], base: str, cutoff: datetime = SNAPSHOT_CUTOFF) -> DataFrame:
+    """Publish the warehouse as it was at ``cutoff`` and as it is now, and compare both.
+
+    The earlier version knows the purchases recorded before ``cutoff``. Returns, for
+    each table, its rows in either version and how many rows in both have changed.
+    """
+    known = F.unix_micros("recorded_at") < int(cutoff.timestamp() * 1_000_000)
+    before, _ = publish_warehouse(spark, {**raw, "purchases": raw["purchases"].filter(known)}, base)
+    after, _ = publish_warehouse(spark, raw, base)
+    old, new = (read_version(spark, base, WAREHOUSE_TABLES, v) for v in (before, after))
+    compared = [changed_rows(old[t], new[t], key).select(F.lit(t).alias("table_name"), "*") for t, key in WAREHOUSE_TABLES.items()]
+    result = compared[0]
+    for rows in compared[1:]:
+        result = result.unionByName(rows)
+    return result
+
+
 REPORTS = ("top_products", "top_customers", "category_summary", "co_purchased_pairs", "city_distribution", "price_band_popularity")
 """The six analytic reports of :func:`report_suite`."""
 

@@ -277,6 +277,24 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.customer_rfm(Sources(spark, data_dir).purchases)
 
 
+def customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each buyer at the start of every month from February to July 2026."""
+    return cohorts.customer_snapshots(Sources(spark, data_dir).purchases)
+
+
+def buy_again_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy regularly and are due to buy again within 30 days."""
+    src = Sources(spark, data_dir)
+    return cohorts.buy_again_reminders(src.customers, src.products, src.purchases)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, category and city, with every subtotal."""
+    src = Sources(spark, data_dir)
+    baskets = spark.read.schema("purchase_id bigint, basket_id bigint").parquet(f"{data_dir}/purchase_baskets.parquet")
+    return cohorts.sales_cube(src.purchases, src.products, src.customers, baskets)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning customers and revenue per first-purchase month."""
     return cohorts.cohort_retention(Sources(spark, data_dir).purchases)
@@ -448,8 +466,13 @@ def recommend_with_fresh_segments(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the eight warehouse tables."""
-    return jobs.build_warehouse(spark, Sources(spark, data_dir).raw, job_folder(spark, data_dir, "warehouse"))
+    """Build the eight warehouse tables and publish them as the current version."""
+    return jobs.publish_warehouse(spark, Sources(spark, data_dir).raw, job_folder(spark, data_dir, "warehouse"))[1]
+
+
+def warehouse_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each warehouse table since the start of June 2026."""
+    return jobs.warehouse_versions(spark, Sources(spark, data_dir).raw, job_folder(spark, data_dir, "warehouse_versions"))
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

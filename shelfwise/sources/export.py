@@ -46,7 +46,7 @@ def export_csv(df: DataFrame, folder: str, prefix: str, stamp: str | None = None
     """Write ``df`` as CSV to ``folder/prefix_<stamp>``; returns that path.
 
     Every task writes its own part file, whose first line names the columns, so
-    the export scales with the data; reading the path back as CSV with
+    the export scales with the data; without rows, one file holds that line alone. Reading the path back as CSV with
     :func:`read_export` returns the written values. Column names hold none of
     the characters that need quotes.
     """
@@ -54,6 +54,8 @@ def export_csv(df: DataFrame, folder: str, prefix: str, stamp: str | None = None
     lines = df.select(csv_line(df).alias("line"), F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("place"))
     header = F.lit(",".join(df.columns) + "\n")
     lines.select(F.when(F.col("place") == 0, F.concat(header, "line")).otherwise(F.col("line")).alias("value")).write.mode("overwrite").text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.range(1).coalesce(1).select(F.lit(",".join(df.columns)).alias("value")).write.mode("overwrite").text(path)
     return path
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from shelfwise.session import ensure_checkpoint_dir
 
-SOURCE_TABLES = ("customers", "products", "purchases", "segment_assignments")
+SOURCE_TABLES = ("customers", "products", "purchases", "segment_assignments", "purchase_baskets")
 
 
 @pytest.fixture(scope="session")

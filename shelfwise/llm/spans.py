@@ -7,11 +7,14 @@ give every start and end in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,order:int,end:int,kind:string,match:string,before:string>"
 CONTEXT = 64
+BLOCK = 256
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -23,8 +26,17 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(m.alias("match"), gap.alias("gap"))))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def located(found: Column, kind: str, order: int) -> Column:
-    """Turn :func:`matches` into an array of :data:`SPAN` (empty where null)."""
+    """Turn :func:`matches` into an array of :data:`SPAN` (empty where null).
+
+    Positions are summed in blocks, which are then shifted by what precedes them. One
+    sum over all matches would copy the list of spans at every step.
+    """
     empty = F.array().cast(f"array<{SPAN}>")
     zero = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
@@ -40,7 +52,19 @@ def located(found: Column, kind: str, order: int) -> Column:
             F.when(piece["match"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span))).alias("spans"),
         )
 
-    return F.coalesce(F.aggregate(found, zero, step, lambda acc: acc["spans"]), empty)
+    def shifted(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+
+    def placed(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), shifted))
+
+    def in_blocks(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, F.lit(BLOCK)), zero, step))
+        return F.when(F.size(pieces) > 0, _once(blocks, placed))
+
+    return F.coalesce(_once(found, in_blocks), empty)
 
 
 def spelled(spans: Column) -> Column:

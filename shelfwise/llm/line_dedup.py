@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -64,14 +64,14 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
     All hashes of a line are dealt over as many bins as the signature has values,
     and each bin keeps its least; an empty bin borrows from the next full one. A
-    line of fewer than five runs can only be equal to another, never merely
+    line of fewer than four runs can only be equal to another, never merely
     similar, and has no keys.
     """
     bins = BANDS * ROWS
 
     def keys_of(part: pa.RecordBatch) -> pa.RecordBatch:
         values, owner = character_runs(part.column("line"))
-        full = np.bincount(owner, minlength=part.num_rows) >= 5
+        full = np.bincount(owner, minlength=part.num_rows) >= 4
         none = np.uint64(2**64 - 1)
         least = np.full((part.num_rows, bins), none)
         place = ((values >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
@@ -129,7 +129,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     stands elsewhere. Null and blank texts stay as they are.
     """
     gone = repeated_lines(docs, threshold)
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    cut = docs.join(gone, "doc_id", "left").withColumn("_rest", F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest))
-    left = F.col("gone").isNull() | F.col("_rest").rlike(r"[^\x20\x09-\x0D]")
-    return cut.filter(left).withColumn("text", F.col("_rest")).select(*docs.columns)
+    # other columns travel in a struct, where their names can't clash
+    others = F.struct("doc_id", *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    split_once = F.get(F.transform(F.array(F.split("text", "\n")), rest), 0)
+    cut = docs.select("doc_id", "text", others.alias("others")).join(gone, "doc_id", "left")
+    cut = cut.select("gone", "others", F.when(F.col("gone").isNull(), F.col("text")).otherwise(split_once).alias("text"))
+    kept = cut.filter(F.col("gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])

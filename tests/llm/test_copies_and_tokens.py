@@ -68,13 +68,24 @@ def test_a_group_above_the_block_size_keeps_all_links(spark, monkeypatch):
 def test_repeated_lines_go_once(spark):
     line = "This is a fairly long line that will be repeated with one small change somewhere near its end, says who"
     texts = [f"{line}\nalone here", f"other\n{line.replace('small', 'smell')}\nend", line, "other\nother", None, "", "\n", "x\n\ny"]
-    docs = documents(spark, texts).withColumn("at", F.lit(1)).withColumn("item", F.lit(2))
+    docs = documents(spark, texts).withColumn("at", F.lit(1)).withColumn("item", F.lit(2)).withColumn("gone", F.lit(3))
     rest = line_dedup.remove_repeated_lines(docs)
     assert rest.columns == docs.columns
     assert {r.doc_id: r.text for r in rest.collect()} == {0: texts[0], 1: "other\nend", 4: None, 5: "", 6: "\n", 7: "x\n\ny"}
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_that_differ_by_one_character(spark):
+    kept = line_dedup.remove_repeated_lines(documents(spark, ["abcdefghijk", "abcdefghijkl", "abcdefghij", "zyxwvutsrqp\n"]))
+    assert {r.doc_id for r in kept.collect()} == {0, 2, 3}
+
+
+def test_many_repeated_lines_in_one_text(spark):
+    lines = [brute.sha(str(i)) for i in range(20_000)]
+    rows = line_dedup.remove_repeated_lines(documents(spark, ["\n".join([*lines, *lines])])).collect()
+    assert rows[0].text.split("\n") == lines
+
+
 def test_similar_lines_equal_all_pairs(spark):
     lines = sorted({line for _, t in stored_texts("sf0.001") for line in (t or "").split("\n") if len(line) >= 12})[:1200]
     rng = random.Random(4)

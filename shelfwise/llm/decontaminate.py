@@ -15,7 +15,8 @@ from shelfwise.llm.storage import stash
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
-BROADCAST_WINDOWS = 1_000_000
+BROADCAST_BYTES = 128 << 20
+"""Windows that every executor may be sent."""
 
 
 def lower_ascii(text: Column) -> Column:
@@ -50,21 +51,28 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFr
 
     Returns ``doc_id``, ``hits`` (array of word position, window size, items).
     ``doc_id`` must identify a document. Hashing and look-up are one pass over the
-    words; nothing is stored or shuffled for a document without hits.
+    words; nothing is stored or shuffled for a document without hits. Only if the
+    benchmark is too large to send to every executor are the hashes shuffled.
     """
     windows = benchmark_windows(items, window)
     sizes = [row["size"] for row in windows.groupBy("size").count().collect()]
     hashes = [F.when(F.col("size") == n, _window_hash("words", F.lit(0), n)) for n in sizes]
     table = windows.withColumn("hash", F.coalesce(F.lit(None).cast("long"), *hashes))
-    if windows.count() <= BROADCAST_WINDOWS:
-        table = F.broadcast(table)
+    text_bytes = F.aggregate("words", F.lit(0), lambda acc, w: acc + F.octet_length(w) + 16)
+    total = windows.agg(F.sum(text_bytes + 16 * F.size("item_ids") + 64)).first()[0] or 0
     words = docs.select("doc_id", item_words(F.col("text")).alias("doc_words"))
-    places = words.select("doc_id", "doc_words", F.posexplode("doc_words").alias("at", "word"))
     starting = F.array(*[_window_hash("doc_words", F.col("at"), n) for n in sizes]).cast("array<bigint>")
+    same = F.slice("doc_words", F.col("at") + 1, F.col("size")) == F.col("words")
     # past the end of a document a window has fewer words, which the comparison rejects
-    looked_up = places.select("doc_id", "doc_words", "at", F.explode(starting).alias("hash")).join(table, "hash")
-    found = looked_up.filter(F.slice("doc_words", F.col("at") + 1, F.col("size")) == F.col("words")).select("doc_id", F.struct("at", "size", "item_ids").alias("hit"))
-    return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("hit")).alias("hits"))
+    if total <= BROADCAST_BYTES:
+        places = words.select("doc_id", "doc_words", F.posexplode("doc_words").alias("at", "word"))
+        found = places.select("doc_id", "doc_words", "at", F.explode(starting).alias("hash")).join(F.broadcast(table), "hash").filter(same)
+    else:  # only positions and hashes meet the windows; words are fetched once for documents with a match
+        places = words.select("doc_id", F.posexplode("doc_words").alias("at", "word"), "doc_words")
+        narrow = places.select("doc_id", "at", F.explode(starting).alias("hash"))
+        matched = stash(narrow.join(table, "hash").drop("hash"), "window-matches")
+        found = matched.join(words.join(matched.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id").filter(same)
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "size", "item_ids"))).alias("hits"))
 
 
 def hit_words(hits: Column) -> Column:
@@ -99,7 +107,9 @@ def remove_spans(docs: DataFrame, items: DataFrame, mark: str = " ") -> DataFram
     between words goes with it, and ``mark`` takes its place.
     """
     hits = find_hits(docs, items)
-    joined = docs.join(hits, "doc_id", "left")
+    # other columns travel in a struct, where their names can't clash
+    others = F.struct("doc_id", *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    joined = docs.select("doc_id", "text", others.alias("others")).join(hits, "doc_id", "left")
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     gaps = F.split("text", word, -1)
     words = F.regexp_extract_all("text", F.lit(word), F.lit(0))
@@ -109,4 +119,5 @@ def remove_spans(docs: DataFrame, items: DataFrame, mark: str = " ") -> DataFram
 
     pieces = F.zip_with(F.concat(words, F.array(F.lit(""))), gaps, lambda w, gap: F.struct(w.alias("w"), gap.alias("gap")))
     kept = F.transform(pieces, lambda p, i: F.when(~hit(i), F.concat(p["gap"], p["w"])).when(hit(i - 1), "").otherwise(F.concat(p["gap"], F.lit(mark))))
-    return joined.withColumn("text", F.when(F.col("hits").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))).select(*docs.columns)
+    text = F.when(F.col("hits").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text")
+    return joined.select(*[text if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])

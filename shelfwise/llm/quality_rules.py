@@ -100,6 +100,18 @@ def _estimate(rows: DataFrame, features: dict[str, float], scale: float) -> Data
     return stash(out.select("peers", *[f"m_{a}" for a in names], *factor), "peer-estimates")
 
 
+def _median_estimate(rows: DataFrame, features: dict[str, float]) -> DataFrame:
+    """Medians, and median deviations as a diagonal factor: a start that far rows hardly move."""
+    names = list(features)
+    middle = rows.groupBy("peers").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names])
+    middle = stash(middle, "peer-medians")
+    apart = rows.join(middle, "peers").groupBy("peers").agg(*[F.percentile_approx(F.abs(F.col(a) - F.col(f"m_{a}")), 0.5, 1000).alias(f"d_{a}") for a in names])
+    # a normal distribution's standard deviation is 1.4826 median deviations
+    spread = {i: F.sqrt((1.4826 * F.col(f"d_{a}")) ** 2 + floor**2) for i, (a, floor) in enumerate(features.items())}
+    factor = [(spread[i] if i == j else F.lit(0.0)).alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
+    return stash(middle.join(apart, "peers").select("peers", *[f"m_{a}" for a in names], *factor), "peer-estimates")
+
+
 def _distance(names: list[str]) -> Column:
     """Squared Mahalanobis distance, by forward substitution in the factor."""
     solved: list[Column] = []
@@ -123,7 +135,7 @@ def minimum_covariance(vectors: DataFrame, features: dict[str, float], share: fl
     """Robust centre and spread of every group of ``peers``.
 
     ``features`` maps column names to least standard deviations. Concentration
-    starts from all rows of a group; each step keeps the ``share`` of rows nearest
+    starts from the medians of a group; each step keeps the ``share`` of rows nearest
     to the last estimate and estimates anew, which never enlarges the covariance
     determinant. With half of the rows, up to nearly half of a group may lie far out
     without drawing the estimate towards them. The kept share is narrower than the whole, so the covariance is
@@ -133,7 +145,7 @@ def minimum_covariance(vectors: DataFrame, features: dict[str, float], share: fl
     shape of a group poorly. Quantiles are approximate to a thousandth.
     """
     names = list(features)
-    estimate = _estimate(vectors, features, 1.0)
+    estimate = _median_estimate(vectors, features)
     for _ in range(steps):
         placed = vectors.join(estimate, "peers").select(*vectors.columns, _distance(names).alias("distance"))
         limits = placed.groupBy("peers").agg(F.percentile_approx("distance", share, 1000).alias("limit"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import numpy as np
 import pytest
 
 from shelfwise.operators import approx, segmentation, warehouse
@@ -34,11 +35,8 @@ def test_wide_matrix_keeps_every_buyer(spark):
 
 
 def test_a_centroid_of_zeros_keeps_its_label(spark):
-    class Model:
-        def clusterCenters(self):
-            return [[0.0, 0.0], [0.0, 2.0]]
-
-    assert {r["_raw"] for r in segmentation.centers_table(spark, Model()).collect()} == {0, 1}
+    centers = np.array([[0.0, 0.0], [0.0, 2.0]])
+    assert {r["_raw"] for r in segmentation.centers_table(spark, centers).collect()} == {0, 1}
 
 
 def test_pairs_with_exact_ties_are_found(spark):

@@ -4,20 +4,20 @@ The log is read with ``readStream`` (declared schema, files in arrival order),
 typed, and de-duplicated on ``purchase_id`` by Structured Streaming's stateful
 ``dropDuplicates``: a copy delivered in a later batch is recognised from the
 checkpointed state and dropped, however late it comes, and nothing is dropped
-for lateness. Each micro-batch of new purchases is then merged into stored
-tables by ``foreachBatch``:
+for lateness. Each micro-batch of new purchases then adds to stored tables by
+``foreachBatch``:
 
-* additive aggregates (counts, spend, quantity sums) merge by union and
-  re-aggregation of the stored table with the batch's partial aggregate;
+* additive aggregates (counts, spend, quantity sums) receive the batch's own
+  partial sums; readers add these up;
 * top-n tables (a customer's top products, latest purchases, segment
   rankings) are recomputed only for the customers or segments the batch
-  touched, and those keys' rows are replaced;
+  touched; the new rows take the place of those keys' earlier ones;
 * co-purchase scores receive only the change caused by the batch's new
   purchases, enumerated per touched customer against that customer's products.
 
-Every stored table is a :class:`~shelfwise.streaming.store.SlotTable`, so a
-replayed batch leaves the same tables. The de-duplication state is kept in
-RocksDB, so it can exceed memory.
+Stored tables are logs of runs (:mod:`shelfwise.streaming.store`): a batch
+writes what it changes, not whole tables, and a replayed batch leaves the same
+tables. The de-duplication state is kept in RocksDB, so it can exceed memory.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from shelfwise.operators import quality, segmentation
 from shelfwise.operators.normalize import type_purchases
 from shelfwise.operators.warehouse import buyer_purchases
 from shelfwise.schemas import PURCHASES, RAW_PURCHASES, TOTAL
-from shelfwise.streaming.store import BatchMarker, SlotTable
+from shelfwise.streaming.store import BatchMarker, LatestTable, SumTable
 
 Merge = Callable[[DataFrame, int], None]
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -146,17 +146,6 @@ LABELS = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField
 ORPHANS = T.StructType([*PURCHASES.fields, T.StructField("reason", T.StringType())])
 
 
-def _sum_into(previous: DataFrame, delta: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Stored additive aggregate merged with a batch's partial aggregate."""
-    both = previous.select(*keys, *values).unionByName(delta.select(*keys, *values))
-    return both.groupBy(*keys).agg(*[F.sum(v).cast(previous.schema[v].dataType).alias(v) for v in values])
-
-
-def _replace_keys(previous: DataFrame, fresh: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``previous`` for keys not in ``touched``, plus ``fresh`` rows."""
-    return previous.join(touched, keys, "left_anti").unionByName(fresh.select(*previous.columns))
-
-
 def _touched_customers(batch: DataFrame) -> DataFrame:
     return buyer_purchases(batch).select("customer_id").distinct()
 
@@ -168,11 +157,11 @@ class ProductCounts:
     """Purchases per product (all purchases, guest checkouts included)."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.table = SlotTable(spark, f"{base}/product_counts", PRODUCT_COUNTS)
+        self.table = SumTable(spark, f"{base}/product_counts", PRODUCT_COUNTS, ["product_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
-        self.table.write(batch_id, _sum_into(self.table.before(batch_id), delta, ["product_id"], ["purchase_count"]))
+        self.table.append(batch_id, delta)
 
     def result(self, batch_id: int | None, products: DataFrame) -> DataFrame:
         catalog = products.select("product_id", "product_name", "category", "price")
@@ -185,13 +174,13 @@ class CustomerSpend:
     """Total spend per buying customer."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.table = SlotTable(spark, f"{base}/customer_spend", SPEND)
+        self.table = SumTable(spark, f"{base}/customer_spend", SPEND, ["customer_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         delta = buyer_purchases(batch).groupBy("customer_id").agg(
             F.coalesce(F.sum(line_total()), F.lit(0).cast(TOTAL)).cast(TOTAL).alias("total_spend")
         )
-        self.table.write(batch_id, _sum_into(self.table.before(batch_id), delta, ["customer_id"], ["total_spend"]))
+        self.table.append(batch_id, delta)
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.table.at(batch_id)
@@ -201,11 +190,11 @@ class CustomerCounts:
     """Purchases per buying customer."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.table = SlotTable(spark, f"{base}/customer_purchase_counts", COUNTS)
+        self.table = SumTable(spark, f"{base}/customer_purchase_counts", COUNTS, ["customer_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         delta = buyer_purchases(batch).groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchase_count"))
-        self.table.write(batch_id, _sum_into(self.table.before(batch_id), delta, ["customer_id"], ["purchase_count"]))
+        self.table.append(batch_id, delta)
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.table.at(batch_id)
@@ -215,17 +204,17 @@ class ProductMatrix:
     """Quantity sum and purchases per (customer, product); the mean is their ratio."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.table = SlotTable(spark, f"{base}/quantities", QUANTITIES)
+        self.table = SumTable(spark, f"{base}/quantities", QUANTITIES, ["customer_id", "product_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         delta = buyer_purchases(batch).groupBy("customer_id", "product_id").agg(
             F.sum("quantity").alias("quantity_sum"), F.count(F.lit(1)).alias("purchases")
         )
-        merged = _sum_into(self.table.before(batch_id), delta, ["customer_id", "product_id"], ["quantity_sum", "purchases"])
-        self.table.write(batch_id, merged)
+        self.table.append(batch_id, delta)
 
-    def result(self, batch_id: int | None) -> DataFrame:
-        return self.table.at(batch_id).select(
+    def result(self, batch_id: int | None, customers: DataFrame | None = None) -> DataFrame:
+        """The matrix, or its rows for the given customers."""
+        return self.table.at(batch_id, only=customers).select(
             "customer_id", "product_id", (F.col("quantity_sum").cast("double") / F.col("purchases")).alias("mean_quantity")
         )
 
@@ -235,18 +224,15 @@ class TopProducts:
 
     def __init__(self, spark: SparkSession, base: str, n: int = 3):
         self.n = n
-        self.pairs = SlotTable(spark, f"{base}/pair_counts", PAIRS)
-        self.top = SlotTable(spark, f"{base}/customer_top_products", TOP_PRODUCTS)
+        self.pairs = SumTable(spark, f"{base}/pair_counts", PAIRS, ["customer_id", "product_id"])
+        self.top = LatestTable(spark, f"{base}/customer_top_products", TOP_PRODUCTS, ["customer_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         delta = buyer_purchases(batch).groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times_bought"))
-        pairs = _sum_into(self.pairs.before(batch_id), delta, ["customer_id", "product_id"], ["times_bought"])
-        self.pairs.write(batch_id, pairs)
-        touched = _touched_customers(batch)
-        stored_pairs = self.pairs.at(batch_id).join(touched, "customer_id", "left_semi")
+        self.pairs.append(batch_id, delta)
+        stored_pairs = self.pairs.at(batch_id, only=_touched_customers(batch))
         fresh = top_n_per_group(stored_pairs, ["customer_id"], [F.desc("times_bought"), F.asc("product_id")], self.n)
-        fresh = fresh.withColumn("rank", F.col("rank").cast("int"))
-        self.top.write(batch_id, _replace_keys(self.top.before(batch_id), fresh, touched, ["customer_id"]))
+        self.top.append(batch_id, fresh.withColumn("rank", F.col("rank").cast("int")))
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.top.at(batch_id)
@@ -258,11 +244,9 @@ class PurchaseHistory:
     def __init__(self, spark: SparkSession, base: str, products: DataFrame, n: int = 20):
         self.n = n
         self.products = products
-        self.table = SlotTable(spark, f"{base}/purchase_history", HISTORY)
+        self.table = LatestTable(spark, f"{base}/purchase_history", HISTORY, ["customer_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.table.before(batch_id)
-        touched = _touched_customers(batch)
         catalog = self.products.select("product_id", "product_name", "category")
         arriving = buyer_purchases(batch).join(catalog, "product_id", "left").select(
             "customer_id",
@@ -275,10 +259,9 @@ class PurchaseHistory:
             "unit_price",
             line_total().alias("line_total"),
         )
-        kept = previous.join(touched, "customer_id", "left_semi").drop("rank")
+        kept = self.table.at(batch_id - 1, only=_touched_customers(batch)).drop("rank")
         fresh = top_n_per_group(kept.unionByName(arriving), ["customer_id"], [F.desc("purchase_date"), F.desc("purchase_id")], self.n)
-        fresh = fresh.withColumn("rank", F.col("rank").cast("int"))
-        self.table.write(batch_id, _replace_keys(previous, fresh, touched, ["customer_id"]))
+        self.table.append(batch_id, fresh.withColumn("rank", F.col("rank").cast("int")))
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.table.at(batch_id)
@@ -290,8 +273,8 @@ class SegmentRanking:
     def __init__(self, spark: SparkSession, base: str, members: DataFrame, products: DataFrame):
         self.members = members
         self.products = products
-        self.counts = SlotTable(spark, f"{base}/segment_counts", SEGMENT_COUNTS)
-        self.ranking = SlotTable(spark, f"{base}/segment_ranking", SEGMENT_RANKING)
+        self.counts = SumTable(spark, f"{base}/segment_counts", SEGMENT_COUNTS, ["segment", "product_id"])
+        self.ranking = LatestTable(spark, f"{base}/segment_ranking", SEGMENT_RANKING, ["segment"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         catalog_buys = buyer_purchases(batch).join(self.products.select("product_id"), "product_id", "left_semi")
@@ -302,13 +285,10 @@ class SegmentRanking:
             .groupBy("segment", "product_id")
             .agg(F.sum("n").alias("seg_count"))
         )
-        counts = _sum_into(self.counts.before(batch_id), delta, ["segment", "product_id"], ["seg_count"])
-        self.counts.write(batch_id, counts)
-        touched = delta.select("segment").distinct()
-        stored = self.counts.at(batch_id).join(touched, "segment", "left_semi")
+        self.counts.append(batch_id, delta)
+        stored = self.counts.at(batch_id, only=delta.select("segment").distinct())
         fresh = global_rank(stored, [F.desc("seg_count"), F.asc("product_id")], group_cols=["segment"])
-        fresh = fresh.select("segment", F.col("rank").cast("int").alias("rank"), "product_id", "seg_count")
-        self.ranking.write(batch_id, _replace_keys(self.ranking.before(batch_id), fresh, touched, ["segment"]))
+        self.ranking.append(batch_id, fresh.withColumn("rank", F.col("rank").cast("int")))
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.ranking.at(batch_id)
@@ -327,21 +307,15 @@ class CoPurchaseScores:
     def __init__(self, spark: SparkSession, base: str, products: DataFrame, block_size: int = 512):
         self.products = products
         self.block_size = block_size
-        self.pairs = SlotTable(spark, f"{base}/catalog_pair_counts", PAIRS)
-        self.scores = SlotTable(spark, f"{base}/scores", SCORES)
+        self.pairs = SumTable(spark, f"{base}/catalog_pair_counts", PAIRS, ["customer_id", "product_id"])
+        self.scores = SumTable(spark, f"{base}/scores", SCORES, ["product_a", "product_b"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         catalog_buys = buyer_purchases(batch).join(self.products.select("product_id"), "product_id", "left_semi")
         delta = catalog_buys.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_delta"))
-        previous_pairs = self.pairs.before(batch_id)
-        self.pairs.write(
-            batch_id,
-            _sum_into(previous_pairs, delta.withColumnRenamed("_delta", "times_bought"), ["customer_id", "product_id"], ["times_bought"]),
-        )
-        touched = delta.select("customer_id").distinct()
+        self.pairs.append(batch_id, delta.withColumnRenamed("_delta", "times_bought"))
         current = (
-            self.pairs.at(batch_id)
-            .join(touched, "customer_id", "left_semi")
+            self.pairs.at(batch_id, only=delta.select("customer_id").distinct())
             .join(delta, ["customer_id", "product_id"], "left")
             .select(
                 "customer_id",
@@ -351,9 +325,7 @@ class CoPurchaseScores:
                 F.col("_delta").isNotNull().alias("_changed"),
             )
         )
-        change = self._change(stash(current, "touched_pairs"))
-        merged = _sum_into(self.scores.before(batch_id), change, ["product_a", "product_b"], ["score"]).filter(F.col("score") > 0)
-        self.scores.write(batch_id, merged)
+        self.scores.append(batch_id, self._change(stash(current, "touched_pairs")).filter(F.col("score") > 0))
 
     @staticmethod
     def _change_terms(pairs: DataFrame) -> DataFrame:
@@ -401,16 +373,14 @@ class SegmentLabels:
         self.scaler = scaler
         self.centers = centers
         self.matrix = ProductMatrix(spark, base)
-        self.table = SlotTable(spark, f"{base}/segment_labels", LABELS)
+        self.table = LatestTable(spark, f"{base}/segment_labels", LABELS, ["customer_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.matrix.merge(batch, batch_id)
         touched = _touched_customers(batch)
-        matrix = self.matrix.result(batch_id).join(touched, "customer_id", "left_semi")
-        entries = segmentation.scaled_entries(matrix, self.scaler)
+        entries = segmentation.scaled_entries(self.matrix.result(batch_id, customers=touched), self.scaler)
         assigned = segmentation.nearest_center(entries, touched, self.centers.withColumnRenamed("segment", "_raw"))
-        fresh = assigned.select("customer_id", F.col("_raw").cast("int").alias("segment"))
-        self.table.write(batch_id, _replace_keys(self.table.before(batch_id), fresh, touched, ["customer_id"]))
+        self.table.append(batch_id, assigned.select("customer_id", F.col("_raw").cast("int").alias("segment")))
 
     def result(self, batch_id: int | None) -> DataFrame:
         return self.table.at(batch_id)
@@ -475,10 +445,10 @@ class WarehouseAggregates:
 
     def __init__(self, spark: SparkSession, base: str, n_top: int = 3):
         self.n_top = n_top
-        self.customers = SlotTable(spark, f"{base}/customer_totals", CUSTOMER_TOTALS)
-        self.pairs = SlotTable(spark, f"{base}/pair_totals", QUANTITIES)
-        self.products = SlotTable(spark, f"{base}/product_counts", PRODUCT_COUNTS)
-        self.top = SlotTable(spark, f"{base}/customer_top_products", TOP_PRODUCTS)
+        self.customers = SumTable(spark, f"{base}/customer_totals", CUSTOMER_TOTALS, ["customer_id"])
+        self.pairs = SumTable(spark, f"{base}/pair_totals", QUANTITIES, ["customer_id", "product_id"])
+        self.products = SumTable(spark, f"{base}/product_counts", PRODUCT_COUNTS, ["product_id"])
+        self.top = LatestTable(spark, f"{base}/customer_top_products", TOP_PRODUCTS, ["customer_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         buyers = buyer_purchases(batch)
@@ -488,16 +458,12 @@ class WarehouseAggregates:
         )
         pair_delta = buyers.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("quantity_sum"), F.count(F.lit(1)).alias("purchases"))
         product_delta = batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
-        self.customers.write(
-            batch_id, _sum_into(self.customers.before(batch_id), customer_delta, ["customer_id"], ["total_spend", "purchase_count"])
-        )
-        self.pairs.write(batch_id, _sum_into(self.pairs.before(batch_id), pair_delta, ["customer_id", "product_id"], ["quantity_sum", "purchases"]))
-        self.products.write(batch_id, _sum_into(self.products.before(batch_id), product_delta, ["product_id"], ["purchase_count"]))
-        touched = customer_delta.select("customer_id")
-        stored = self.pairs.at(batch_id).join(touched, "customer_id", "left_semi").withColumnRenamed("purchases", "times_bought")
+        self.customers.append(batch_id, customer_delta)
+        self.pairs.append(batch_id, pair_delta)
+        self.products.append(batch_id, product_delta)
+        stored = self.pairs.at(batch_id, only=customer_delta.select("customer_id")).withColumnRenamed("purchases", "times_bought")
         fresh = top_n_per_group(stored, ["customer_id"], [F.desc("times_bought"), F.asc("product_id")], self.n_top)
-        fresh = fresh.select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "times_bought")
-        self.top.write(batch_id, _replace_keys(self.top.before(batch_id), fresh, touched, ["customer_id"]))
+        self.top.append(batch_id, fresh.withColumn("rank", F.col("rank").cast("int")))
 
     def customer_spend(self, batch_id: int | None) -> DataFrame:
         return self.customers.at(batch_id).select("customer_id", "total_spend")

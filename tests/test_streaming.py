@@ -16,6 +16,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from shelfwise.operators import normalize as nz
 from shelfwise.operators import recommend, reports, segmentation, warehouse
@@ -24,8 +25,11 @@ from shelfwise.operators import quality
 from shelfwise.plans import jobs
 from shelfwise.sources.tables import read_sources
 from shelfwise.streaming import incremental as inc
+from shelfwise.streaming.store import LatestTable, SumTable, runs
 from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
+KEY_VALUE = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+
 
 def _write_parts(folder: str, table: pa.Table, parts: int) -> list[str]:
     size = (table.num_rows + parts - 1) // parts
@@ -197,3 +201,48 @@ def test_purchase_delivered_many_times_counts_once(spark):
     last = inc.run_incremental(spark, stream, base, inc.combine(counts, spend))
     assert [tuple(r) for r in counts.result(last).collect()] == [(7, 2)]
     assert str(spend.result(last).first()["total_spend"]) == "40.00"
+
+
+def test_runs_cover_all_batches_in_few_pieces():
+    for fanout in (2, 3, 8):
+        for batches in range(200):
+            found = runs(batches, fanout)
+            covered = [b for first, size in found for b in range(first, first + size)]
+            assert covered == list(range(batches))
+            sizes = [size for _, size in found]
+            assert all(sizes.count(size) < fanout for size in sizes)
+
+
+def test_stored_tables_after_many_batches(spark):
+    """Merged runs, replays and earlier versions give what plain dictionaries give."""
+    base = tempfile.mkdtemp(prefix="shelfwise-runs-test-")
+    sums = SumTable(spark, f"{base}/sums", KEY_VALUE, ["k"], fanout=3)
+    latest = LatestTable(spark, f"{base}/latest", KEY_VALUE, ["k"], fanout=3)
+    totals, newest, history = {}, {}, []
+    for batch in range(10):
+        rows = [(k, 10 * batch + (k or 0)) for k in (batch % 4, 7, None)] if batch != 5 else []
+        delta = spark.createDataFrame(rows, "k long, v long")
+        for _ in range(2 if batch in (2, 8) else 1):  # batches 2 and 8 merge runs and are replayed
+            sums.append(batch, delta)
+            latest.append(batch, delta.filter("k is not null"))
+        for k, v in rows:
+            totals[k] = totals.get(k, 0) + v
+            if k is not None:
+                newest[k] = v
+        history.append((dict(totals), dict(newest)))
+    for batch in (0, 2, 7, 8, 9):
+        assert {r.k: r.v for r in sums.at(batch).collect()} == history[batch][0]
+        assert {r.k: r.v for r in latest.at(batch).collect()} == history[batch][1]
+    chosen = spark.createDataFrame([(7,)], "k long")
+    assert [tuple(r) for r in sums.at(9, only=chosen).collect()] == [(7, totals[7])]
+    assert sums.at(None).count() == latest.at(-1).count() == 0
+
+
+def test_small_batch_writes_only_its_own_sums(spark):
+    base = tempfile.mkdtemp(prefix="shelfwise-small-batch-test-")
+    table = SumTable(spark, base, KEY_VALUE, ["k"])
+    table.append(0, spark.range(50_000).selectExpr("id as k", "id as v"))
+    before = set(os.listdir(base))
+    table.append(1, spark.createDataFrame([(3, 1)], "k long, v long"))
+    added = set(os.listdir(base)) - before
+    assert added == {"run-1-1"} and spark.read.parquet(os.path.join(base, "run-1-1")).count() == 1

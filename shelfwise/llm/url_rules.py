@@ -62,19 +62,24 @@ def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_pages: int
     Tokens that always occur together are mined as one, or a long URL repeated
     would have a combination for each of its subsets. ``rule_tokens`` is therefore
     an array of arrays: a page fits if it has a token of each. There is one row for
-    every token of the rarest array, by which pages look rules up.
+    every token of the rarest array, by which pages look rules up. Tokens that mark
+    bad pages on their own become rules at once and are left out of the mining:
+    longer rules with them would block nothing more, and their number doubles with
+    every such token.
     """
-    spark = labelled.sparkSession
     pages = labelled.filter("bad is not null").select(F.monotonically_increasing_id().alias("page"), "bad", "tokens")
     pages = stash(pages.select("page", "bad", F.explode("tokens").alias("token")), "labelled-tokens")
     tokens = pages.groupBy("token").agg(F.count_if("bad").alias("n_bad"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("page")).alias("places"))
     together = tokens.filter(F.col("n_bad") >= min_pages).groupBy("n_bad", "n", "places").agg(F.sort_array(F.collect_list("token")).alias("same"))
-    groups = stash(together.select(F.col("same")[0].alias("item"), "same", (F.col("n") - F.col("n_bad")).alias("n_good")), "url-token-groups")
+    groups = stash(together.select(F.col("same")[0].alias("item"), "same", "n_bad", (F.col("n") - F.col("n_bad")).alias("n_good")), "url-token-groups")
+    alone = F.col("n_bad") >= F.lit(min_confidence) * (F.col("n_bad") + F.col("n_good"))
+    single = groups.filter(alone).select(F.array("same").alias("rule_tokens"), (F.col("n_bad") / (F.col("n_bad") + F.col("n_good"))).alias("confidence"), F.explode("same").alias("index_token"))
+    groups = groups.filter(~alone)
     baskets = stash(pages.join(groups.select("item", F.col("item").alias("token")), "token").groupBy("page", "bad").agg(F.collect_list("item").alias("items")), "baskets")
     bad = baskets.filter("bad")
     n = bad.count()
     if n < min_pages:
-        return spark.createDataFrame([], "rule_tokens array<array<string>>, confidence double, index_token string")
+        return single
     # half a page less, so that rounding can't raise the count that is asked for
     sets = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n).fit(bad).freqItemsets
     sets = stash(sets.select(F.xxhash64(F.array_sort("items")).alias("id"), "items", "freq"), "bad-token-sets")
@@ -87,7 +92,7 @@ def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_pages: int
     confidence = F.col("freq") / (F.col("freq") + F.coalesce("n_good", F.lit(0)))
     # a rule that contains a shorter one blocks nothing more, but is harmless
     sure = counted.select("rule_tokens", confidence.alias("confidence"), "rarest").filter(F.col("confidence") >= min_confidence)
-    return stash(sure.select("rule_tokens", "confidence", F.explode("rarest.same").alias("index_token")), "url-rules")
+    return stash(single.union(sure.select("rule_tokens", "confidence", F.explode("rarest.same").alias("index_token"))), "url-rules")
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]] = HOST_RULES) -> DataFrame:

@@ -14,3 +14,13 @@ def test_a_small_bad_host_is_found_among_many_labels(spark):
     labels = spark.range(n).select(F.col("id").alias("page_id"), (F.col("id") < 25).alias("bad"))
     blocked = url_rules.filter_urls(pages, labels).filter("verdict = 'block'")
     assert {r.page_id for r in blocked.collect()} == set(range(25))
+
+
+def test_many_sure_tokens_have_no_combinations(spark):
+    # each bad page has about half of thirty keys, in its own selection
+    keys = F.array_join(F.transform(F.filter(F.sequence(F.lit(0), F.lit(29)), lambda k: F.xxhash64("id", k) % 2 == 0), lambda k: F.concat(F.lit("k"), k, F.lit("=1"))), "&")
+    url = F.concat(F.lit("http://h.example/"), F.col("id"), F.when(F.col("id") < 300, F.concat(F.lit("?"), keys)).otherwise("?page=1"))
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), url.alias("url"))
+    labels = spark.range(1000).select(F.col("id").alias("page_id"), (F.col("id") < 300).alias("bad"))
+    blocked = url_rules.filter_urls(pages, labels).filter("verdict = 'block'")
+    assert {r.page_id for r in blocked.collect()} == set(range(300))

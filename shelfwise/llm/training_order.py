@@ -112,9 +112,10 @@ def write_training_order(
 
     numbered = packed.join(F.broadcast(offsets), "part").select(place(F.col("offset") + F.col("at")).alias("place"), "record")
     sharded = numbered.select(F.expr(f"place div {shard_records}").alias("shard"), "place", F.col("record").cast("string").alias("value"))
+    tasks = max(1, -(-count // (shard_records * waves)))  # each writes one shard
     with shuffles_removed(docs.sparkSession):
         for wave in range(waves):
-            part = sharded.filter(F.col("shard") % waves == wave).repartition("shard").sortWithinPartitions("shard", "place")
+            part = sharded.filter(F.col("shard") % waves == wave).repartitionById(tasks, F.expr(f"int(shard div {waves})")).sortWithinPartitions("shard", "place")
             part.select("shard", "value").write.mode("append" if wave else "error").partitionBy("shard").text(folder)
     stride = length * (2 if end_token < 2**16 else 4) + 1
     shards = docs.sparkSession.range((count + shard_records - 1) // shard_records).select(F.col("id").alias("shard"), (F.col("id") * shard_records).alias("first_place"))

@@ -68,13 +68,10 @@ def candidates(text: Column, known: Column) -> Column:
     Numbers in groups are taken whole if they have as many digits as a phone or
     card number; everything else ends at a space.
     """
-
-    def apart(spans: Column, taken: Column) -> Column:
-        return F.filter(spans, lambda o: ~F.exists(taken, lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-
     digits = lambda s: F.length(F.regexp_replace(s["match"], "[^0-9]", ""))
-    grouped = apart(F.filter(sp.located(sp.matches(text, GROUPED), "", 9), lambda s: digits(s).between(7, 19)), known)
-    return F.concat(grouped, apart(sp.located(sp.matches(text, CANDIDATE), "", 9), F.concat(known, grouped)))
+    numbers = F.filter(sp.located(sp.matches(text, GROUPED), "", 9), lambda s: digits(s).between(7, 19))
+    others = sp.located(sp.matches(text, CANDIDATE), "", 9)
+    return sp.once(sp.apart(numbers, known), lambda grouped: F.concat(grouped, sp.apart(others, F.concat(known, grouped))))
 
 
 def contexts(before: Column) -> Column:

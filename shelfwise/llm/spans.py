@@ -26,7 +26,7 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(m.alias("match"), gap.alias("gap"))))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often it is mentioned."""
     return F.get(F.transform(F.array(value), use), 0)
 
@@ -62,9 +62,31 @@ def located(found: Column, kind: str, order: int) -> Column:
     def in_blocks(pieces: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
         blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, F.lit(BLOCK)), zero, step))
-        return F.when(F.size(pieces) > 0, _once(blocks, placed))
+        return F.when(F.size(pieces) > 0, once(blocks, placed))
 
-    return F.coalesce(_once(found, in_blocks), empty)
+    return F.coalesce(once(found, in_blocks), empty)
+
+
+def apart(spans: Column, taken: Column) -> Column:
+    """Those of ``spans``, which are in order, that overlap none of ``taken``.
+
+    Each block of spans first looks up what lies in its reach, so that a text with
+    very many of both is not compared pair by pair.
+    """
+
+    def overlap(s: Column, start: Column, end: Column) -> Column:
+        return (s["start"] < end) & (start < s["end"])
+
+    def free(block: Column, others: Column) -> Column:
+        reach = F.filter(others, lambda s: overlap(s, F.get(block, 0)["start"], F.element_at(block, -1)["end"]))
+        return once(reach, lambda near: F.filter(block, lambda o: ~F.exists(near, lambda s: overlap(s, o["start"], o["end"]))))
+
+    def in_blocks(pair: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pair["spans"]), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: once(F.slice(pair["spans"], first, F.lit(BLOCK)), lambda block: free(block, pair["taken"])))
+        return F.when((F.size(pair["spans"]) > 0) & (F.size(pair["taken"]) > 0), F.flatten(blocks)).otherwise(pair["spans"])
+
+    return once(F.struct(spans.alias("spans"), taken.alias("taken")), in_blocks)
 
 
 def spelled(spans: Column) -> Column:

@@ -16,6 +16,7 @@ from shelfwise.functions.stash import stash_path
 from shelfwise.llm import bpe, decontaminate, forest_join, importance, license_scan, line_dedup, packing, personal_data, quality_rules, secret_scan, training_order, url_rules
 from shelfwise.llm import spans as sp
 from shelfwise.llm.storage import stash
+from shelfwise.plans.queries import job_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,12 +29,17 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document, with counts per kind and a digest of their places."""
+    """Secrets in every document, with counts per kind and a digest of the base kinds' places.
+
+    The ledger is kept beside the other jobs' results, so a later run scans new texts only.
+    """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = secret_scan.findings_by_path(docs, secret_scan.scan_unseen(docs))
-    counts = [sp.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
-    places = found.select("doc_id", *counts, sp.spelled(F.col("spans")).alias("spans"))
-    return places.withColumn("base_sha256", F.sha2("spans", 256))
+    ledger = secret_scan.update_ledger(docs, job_folder(spark, data_dir, "secret_ledger"))
+    found = secret_scan.findings_by_path(docs, ledger)
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    counts = [sp.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(sp.spelled(base), 256).alias("base_sha256"), sp.spelled(F.col("spans")).alias("spans"))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

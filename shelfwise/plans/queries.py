@@ -25,7 +25,7 @@ from shelfwise.session import ensure_checkpoint_dir, output_root
 from shelfwise.sources.tables import is_missing, read_sources, write_tables
 
 
-JOB_LAYOUT = "8"
+JOB_LAYOUT = "9"
 """Layout version of job folders (stored models, streaming state, outputs). A
 change to what jobs store bumps it, so no run resumes state of another layout."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.stash import stash
 from shelfwise.operators import normalize as nz
 from shelfwise.operators import recommend as rec
-from shelfwise.operators import reports, segmentation, warehouse
+from shelfwise.operators import next_purchase, reports, segmentation, warehouse
 from shelfwise.schemas import RECOMMENDATION_COLUMNS
 from shelfwise.sources.export import export_csv, read_export
 from shelfwise.sources.tables import table_path, write_tables
@@ -137,6 +137,21 @@ def load_segment_model(spark: SparkSession, target: str) -> segmentation.Segment
     return segmentation.SegmentModel(scaler=scaler, centers=centers, cost=float("nan"))
 
 
+def next_purchase_job(customers: DataFrame, purchases: DataFrame, target: str, days: int = 30) -> DataFrame:
+    """Predict who buys within ``days``, after proving the method on the latest ``days``.
+
+    Stores three tables under ``target``: ``next_purchase_proof`` (what a model learnt
+    without the latest days predicted for them, returned), ``next_purchase_model`` (the
+    weights learnt from all purchases) and ``next_purchase`` (every buyer's current
+    probability). :func:`~shelfwise.operators.next_purchase.buy_probability` applies the
+    stored weights again.
+    """
+    _, proof = next_purchase.predict_and_prove(customers, purchases, days)
+    weights, current = next_purchase.learn_and_predict(customers, purchases, days)
+    write_tables({"next_purchase_proof": proof, "next_purchase_model": weights, "next_purchase": current}, target)
+    return customers.sparkSession.read.parquet(table_path(target, "next_purchase_proof"))
+
+
 def segmentation_job(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],

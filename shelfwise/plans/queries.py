@@ -359,6 +359,15 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.recommendation_backtest(src.customers, src.segments, src.products, src.purchases)
 
 
+def predict_next_month_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's probability to buy within 30 days, predicted for the latest 30 days, and whether they did.
+
+    Also stores the model and current predictions, see :func:`~shelfwise.plans.jobs.next_purchase_job`.
+    """
+    src = Sources(spark, data_dir)
+    return jobs.next_purchase_job(src.customers, src.purchases, job_folder(spark, data_dir, "next_purchase"))
+
+
 # --- wide matrix and ad-hoc SQL ----------------------------------------------------------
 
 

@@ -32,6 +32,16 @@ def test_co_purchase_pairs_use_equi_joins(src):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "Exchange" in line and "Broadcast" not in line]
+
+
+def test_co_purchase_pairs_are_not_shuffled(src):
+    shuffles = _shuffles(reports.co_purchase_scores(src.purchases, src.products))
+    assert shuffles and not any("product_a" in line or "product_b" in line for line in shuffles)
+
+
 def test_latest_purchases_limited_before_shuffle(src):
     plan = cust.purchase_history(src.purchases, src.products)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan

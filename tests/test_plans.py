@@ -42,6 +42,13 @@ def test_co_purchase_pairs_are_not_shuffled(src):
     assert shuffles and not any("product_a" in line or "product_b" in line for line in shuffles)
 
 
+def test_changed_counts_give_changed_pair_scores(spark):
+    rows = [(1, 10, 3, 1), (1, 20, 2, 2), (1, 30, 5, 5), (2, 10, 1, 0), (2, 30, 1, 0)]
+    times = spark.createDataFrame(rows, "customer_id long, product_id long, times_bought long, times_before long")
+    changes = {(r["product_a"], r["product_b"]): r["score"] for r in reports.pair_scores(times, 2).collect()}
+    assert changes == {(10, 20): 4, (10, 30): 11}
+
+
 def test_latest_purchases_limited_before_shuffle(src):
     plan = cust.purchase_history(src.purchases, src.products)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan

@@ -124,27 +124,31 @@ FROM buyers
 
 FIRST_DAYS = tuple(date(2026, month, 1) for month in range(2, 8))
 
+PRODUCT_PARTS = 4
+"""Tasks that share the purchases of one customer in :func:`customer_snapshots`."""
+
 
 def customer_snapshots(purchases: DataFrame, snapshot_dates: Sequence[date] = FIRST_DAYS) -> DataFrame:
     """Each buyer's figures at past dates, from the purchases recorded before them.
 
     A purchase counts from the first snapshot after 00:00 UTC of which it was already
-    recorded, whenever it was made; so later records never change a snapshot. Rows are
-    summed per product first, which counts products without another shuffle of the log.
+    recorded, whenever it was made; so later records never change a snapshot. A product
+    counts with its first recorded purchase. Purchases are repeated for each date after
+    they are shuffled; a customer's are dealt to a few tasks, so none gets them all.
     """
     days = F.array(*[F.lit(d) for d in snapshot_dates])
     known = F.filter(days, lambda day: F.unix_micros("recorded_at") < F.unix_date(day).cast("bigint") * MICROS_PER_DAY)
-    seen = buyer_purchases(purchases).select(F.explode(known).alias("snapshot_date"), "customer_id", "product_id", "purchase_date", line_total().alias("spend"))
+    bought = buyer_purchases(purchases).filter(F.size(known) > 0).withColumn("_part", F.pmod(F.xxhash64("product_id"), F.lit(PRODUCT_PARTS)))
+    dealt = bought.select("customer_id", "_part", "product_id", "purchase_date", "recorded_at", line_total().alias("spend")).repartition("customer_id", "_part")
+    place = F.row_number().over(Window.partitionBy("customer_id", "_part", "product_id").orderBy("recorded_at"))
+    seen = dealt.withColumn("_new_product", place == 1).withColumn("snapshot_date", F.explode(known))
     recent = F.col("purchase_date").between(F.date_sub("snapshot_date", 30), F.date_sub("snapshot_date", 1))
-    products = seen.groupBy("snapshot_date", "customer_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("spend").alias("spend"), F.max("purchase_date").alias("last"), F.count_if(recent).alias("recent")
-    )
-    return products.groupBy("snapshot_date", "customer_id").agg(
-        F.sum("n").alias("purchase_count"),
-        F.count(F.lit(1)).alias("product_count"),
+    return seen.groupBy("snapshot_date", "customer_id").agg(
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.count_if("_new_product").alias("product_count"),
         F.coalesce(F.sum("spend"), F.lit(0)).cast(TOTAL).alias("total_spend"),
-        F.max("last").alias("last_purchase_date"),
-        F.sum("recent").alias("recent_count"),
+        F.max("purchase_date").alias("last_purchase_date"),
+        F.count_if(recent).alias("recent_count"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import recommend as rec
-from shelfwise.operators import reports, warehouse
+from shelfwise.operators import cohorts, reports, warehouse
 from shelfwise.plans.queries import Sources
 from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
@@ -49,6 +49,11 @@ def test_changed_counts_give_changed_pair_scores(spark):
     assert changes == {(10, 20): 4, (10, 30): 11}
 
 
+def test_snapshots_shuffle_purchases_before_repeating_them(src):
+    shuffles = _shuffles(cohorts.customer_snapshots(src.purchases))
+    assert shuffles and not any("snapshot_date" in line and "product_id" in line for line in shuffles)
+
+
 def test_latest_purchases_limited_before_shuffle(src):
     plan = cust.purchase_history(src.purchases, src.products)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -196,12 +197,43 @@ WHERE due_date - (SELECT max(purchase_date) FROM typed_purchases) BETWEEN 1 AND
 """Regular purchases that fall due within 30 days."""
 
 
+LEVELS = {"month": "all_months", "category": "all_categories", "city": "all_cities"}
+"""Columns of the sales cube, each with the flag that tells it is totalled."""
+
+
+TOTALLED = tuple(product((False, True), repeat=len(LEVELS)))
+"""Which of the columns are totalled at each of the eight levels."""
+
+
+def _level(cell: Callable[[str], Column], totals: Sequence[bool]) -> Column:
+    """Flags, month, category and city of ``cell`` at one level."""
+    flags = [F.lit(total).alias(flag) for flag, total in zip(LEVELS.values(), totals)]
+    return F.struct(*flags, *[F.when(F.lit(not total), cell(c)).alias(c) for c, total in zip(LEVELS, totals)])
+
+
+def _at(totals: Sequence[bool]) -> Callable[[Column], Column]:
+    return lambda cell: _level(cell.getField, totals)
+
+
+def _distinct_per_level(sold: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct values of ``key`` at every level.
+
+    The cells of each value are made distinct and gathered: a value has few, however
+    many its purchases. Its levels then follow from its own row.
+    """
+    cells = sold.filter(F.col(key).isNotNull()).select(key, *LEVELS).distinct().repartition(key)
+    gathered = cells.groupBy(key).agg(F.collect_list(F.struct(*LEVELS)).alias("_cells"))
+    levels = [F.array_distinct(F.transform("_cells", _at(totals))) for totals in TOTALLED]
+    found = gathered.select(F.explode(F.flatten(F.array(*levels))).alias("_level")).select("_level.*")
+    return found.groupBy(*LEVELS.values(), *LEVELS).agg(F.count(F.lit(1)).alias(name))
+
+
 def sales_cube(purchases: DataFrame, products: DataFrame, customers: DataFrame, baskets: DataFrame) -> DataFrame:
     """Purchases, orders, buyers and revenue by month, category and city, and for every total.
 
     A flag tells a totalled column (null) from an unknown category or city (null as
     well). Orders and buyers count once in each row, so totals can be lower than the
-    sum of their parts.
+    sum of their parts. Only cells, not purchases, are repeated for the totals.
     """
     sold = (
         purchases.join(products.select("product_id", "category"), "product_id", "left")
@@ -209,16 +241,14 @@ def sales_cube(purchases: DataFrame, products: DataFrame, customers: DataFrame,
         .join(baskets.select("purchase_id", "basket_id").distinct(), "purchase_id", "left")
         .select(F.trunc("purchase_date", "month").alias("month"), "category", "city", "customer_id", "basket_id", line_total().alias("spend"))
     )
-    levels = ["month", "category", "city"]
-    flags = [(F.grouping(level) == 1).alias(flag) for level, flag in zip(levels, ("all_months", "all_categories", "all_cities"))]
-    cube = sold.cube(*levels).agg(
-        *flags,
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.count_distinct("basket_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("buyer_count"),
-        F.coalesce(F.sum("spend"), F.lit(0)).cast(TOTAL).alias("revenue"),
-    )
-    return cube.filter("purchase_count > 0").select("all_months", "all_categories", "all_cities", *levels, "purchase_count", "order_count", "buyer_count", "revenue")
+    sold = stash(sold, "sold")
+    cells = sold.groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("spend").alias("revenue"))
+    sales = cells.select(F.explode(F.array(*[_level(F.col, totals) for totals in TOTALLED])).alias("_level"), "purchase_count", "revenue").select("_level.*", "purchase_count", "revenue")
+    counted = [_distinct_per_level(sold, "basket_id", "order_count"), _distinct_per_level(sold, "customer_id", "buyer_count")]
+    for rows in counted:  # figures of one level and cell come together again in the sums below
+        sales = sales.unionByName(rows, allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("purchase_count", "order_count", "buyer_count")]
+    return sales.groupBy(*LEVELS.values(), *LEVELS).agg(*counts, F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL).alias("revenue"))
 
 
 SALES_CUBE_SQL = TYPED_SOURCES_SQL + """

@@ -7,7 +7,7 @@ import pytest
 from shelfwise.operators import customers as cust
 from shelfwise.operators import recommend as rec
 from shelfwise.operators import cohorts, reports, warehouse
-from shelfwise.plans.queries import Sources
+from shelfwise.plans.queries import Sources, sales_cube
 from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
 
@@ -49,6 +49,10 @@ def test_changed_counts_give_changed_pair_scores(spark):
     assert changes == {(10, 20): 4, (10, 30): 11}
 
 
+def test_sales_cube_repeats_no_purchases(spark, data_root):
+    assert "Expand" not in _plan(sales_cube(spark, sf_dir(data_root, "sf0.001")))
+
+
 def test_snapshots_shuffle_purchases_before_repeating_them(src):
     shuffles = _shuffles(cohorts.customer_snapshots(src.purchases))
     assert shuffles and not any("snapshot_date" in line and "product_id" in line for line in shuffles)

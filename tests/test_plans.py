@@ -6,7 +6,7 @@ import pytest
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import recommend as rec
-from shelfwise.operators import cohorts, reports, warehouse
+from shelfwise.operators import cohorts, pairing, reports, warehouse
 from shelfwise.plans.queries import Sources, sales_cube
 from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
@@ -42,6 +42,10 @@ def test_co_purchase_pairs_are_not_shuffled(src):
     assert shuffles and not any("product_a" in line or "product_b" in line for line in shuffles)
 
 
+def test_product_lists_are_not_joined_to_make_pairs(src):
+    assert "Join" not in _plan(reports.pair_scores(warehouse.pair_counts(src.purchases)))
+
+
 def test_changed_counts_give_changed_pair_scores(spark):
     rows = [(1, 10, 3, 1), (1, 20, 2, 2), (1, 30, 5, 5), (2, 10, 1, 0), (2, 30, 1, 0)]
     times = spark.createDataFrame(rows, "customer_id long, product_id long, times_bought long, times_before long")
@@ -75,6 +79,13 @@ def test_pair_scores_do_not_depend_on_blocks(spark, src):
     assert_same_rows(spark_frame(reports.pair_scores(times, 16)), spark_frame(reports.pair_scores(times)))
 
 
+def test_pair_scores_do_not_depend_on_how_many_are_made_at_once(spark, src, monkeypatch):
+    times = warehouse.pair_counts(src.purchases.filter("customer_id is not null"))
+    at_once = spark_frame(reports.pair_scores(times))
+    monkeypatch.setattr(pairing, "PAIRS_AT_ONCE", 50)
+    assert_same_rows(spark_frame(reports.pair_scores(times)), at_once)
+
+
 def test_name_lookups_filter_before_removing_copies(src):
     profiles = cust.customer_lookup_by_name(src.customers, src.raw["purchases"], "Ana")
     plan = profiles._jdf.queryExecution().optimizedPlan().toString()

@@ -32,10 +32,15 @@ def customer_product_matrix(purchases: DataFrame) -> DataFrame:
     Pairs without a purchase have no row and stand for 0. Ids unknown to the
     register or catalog are kept.
     """
+    return bought_products(purchases).drop("times_bought")
+
+
+def bought_products(purchases: DataFrame) -> DataFrame:
+    """``mean_quantity`` and ``times_bought`` per (customer, product) for buying customers."""
     return (
         buyer_purchases(purchases)
         .groupBy("customer_id", "product_id")
-        .agg(F.avg(F.col("quantity").cast("double")).alias("mean_quantity"))
+        .agg(F.avg(F.col("quantity").cast("double")).alias("mean_quantity"), F.count(F.lit(1)).alias("times_bought"))
     )
 
 
@@ -105,7 +110,12 @@ def pair_counts(purchases: DataFrame) -> DataFrame:
 
 def customer_top_products(purchases: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's ``n`` most bought products; ties go to the lower product id."""
-    ranked = top_n_per_group(pair_counts(purchases), ["customer_id"], [F.desc("times_bought"), F.asc("product_id")], n)
+    return most_bought(pair_counts(purchases), n)
+
+
+def most_bought(pairs: DataFrame, n: int = 3) -> DataFrame:
+    """:func:`customer_top_products` from ``times_bought`` per customer and product."""
+    ranked = top_n_per_group(pairs, ["customer_id"], [F.desc("times_bought"), F.asc("product_id")], n)
     return ranked.select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "times_bought")
 
 

@@ -68,13 +68,13 @@ def read_version(spark: SparkSession, base: str, names: Iterable[str], version:
 def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     """One row: ``rows_before``, ``rows_after`` and ``changed``, the common keys with another value.
 
-    Both tables have the same columns and hold each ``key`` once. Rows are compared by
-    two 64-bit hashes of their other columns, so only keys and hashes are shuffled.
+    Both tables have the same columns and hold each ``key`` once. Rows of one key are
+    compared by a 64-bit hash of their other columns, so only keys and hashes are shuffled.
     """
     rest = [F.col(c) for c in after.columns if c not in key]
     # nulls don't change a hash, so their places are hashed too
-    digest = F.struct(F.xxhash64(*rest, *[c.isNull() for c in rest]).alias("a"), F.xxhash64(F.lit(1), *rest, *[c.isNull() for c in rest]).alias("b"))
-    sides = before.select(*key, digest.alias("old"), F.lit(None).cast("struct<a:bigint,b:bigint>").alias("new"))
-    both = sides.unionByName(after.select(*key, F.lit(None).cast("struct<a:bigint,b:bigint>").alias("old"), digest.alias("new")))
+    digest = F.xxhash64(*rest, *[c.isNull() for c in rest])
+    sides = before.select(*key, digest.alias("old"), F.lit(None).cast("bigint").alias("new"))
+    both = sides.unionByName(after.select(*key, F.lit(None).cast("bigint").alias("old"), digest.alias("new")))
     rows = both.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     return rows.agg(F.count("old").alias("rows_before"), F.count("new").alias("rows_after"), F.count_if(F.col("old") != F.col("new")).alias("changed"))

@@ -51,6 +51,20 @@ def test_comparison_covers_all_tables(spark, data_root, tmp_path):
     assert set(rows) == set(jobs.WAREHOUSE_TABLES) and rows["customer_spend"].changed > 0
 
 
+def test_both_versions_come_from_one_reading_of_the_log(spark, tmp_path):
+    fx = Fixture(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    purchases = fx.raw["purchases"].mapInArrow(counted, fx.raw["purchases"].schema)
+    jobs.warehouse_versions(spark, {**fx.raw, "purchases": purchases}, str(tmp_path)).collect()
+    assert read.value == fx.raw["purchases"].count()
+
+
 def test_an_empty_export_has_its_header(spark, tmp_path):
     path = export_csv(spark.createDataFrame([], "id long, name string"), str(tmp_path), "none")
     assert [r.value for r in spark.read.text(path).collect()] == ["id,name"]

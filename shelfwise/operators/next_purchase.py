@@ -28,11 +28,12 @@ def activity(customers: DataFrame, purchases: DataFrame, back: list[int], days:
 
     ``back`` counts days from the latest purchase of all. A row exists if the customer
     had bought by then; ``bought_next`` tells whether they did in the ``days`` after.
-    Purchases are summed per customer and date before they are dealt to the cuts.
+    Purchases are summed per customer and date, then brought together by customer, before
+    they are repeated for the cuts: the repeated rows are never shuffled.
     """
     latest = purchases.agg(F.max("purchase_date").alias("_latest"))
     dates = buyer_purchases(purchases).groupBy("customer_id", "purchase_date").agg(F.count(F.lit(1)).alias("n"))
-    dates = dates.join(customers.select("customer_id"), "customer_id", "left_semi").join(F.broadcast(latest))
+    dates = dates.repartition("customer_id").join(customers.select("customer_id"), "customer_id", "left_semi").join(F.broadcast(latest))
     cuts = dates.select("customer_id", "n", F.datediff("_latest", "purchase_date").alias("_ago"), F.explode(F.array(*[F.lit(b) for b in back])).alias("back"))
     ago = F.col("_ago") - F.col("back")  # days before the cut; negative after it
     past = ago >= 0
@@ -103,9 +104,10 @@ def learn_and_predict(customers: DataFrame, purchases: DataFrame, days: int = 30
 def predict_and_prove(customers: DataFrame, purchases: DataFrame, test_days: int = 30) -> tuple[DataFrame, DataFrame]:
     """Weights learnt without the latest ``test_days``, and predictions beside what happened in them.
 
-    The second table has ``customer_id``, ``probability`` and ``bought``.
+    The second table has ``customer_id``, ``probability`` and ``bought``. Purchases are
+    read several times, so they should be stored.
     """
-    history, test = split_by_date(stash(purchases.select("customer_id", "product_id", "purchase_date"), "dated-purchases"), test_days)
+    history, test = split_by_date(purchases, test_days)
     weights, predicted = learn_and_predict(customers, history, test_days)
     buyers = test.select("customer_id").distinct().withColumn("bought", F.lit(True))
     return weights, predicted.join(buyers, "customer_id", "left").select("customer_id", "probability", F.coalesce("bought", F.lit(False)).alias("bought"))

@@ -157,6 +157,7 @@ def next_purchase_job(customers: DataFrame, purchases: DataFrame, target: str, d
     probability). :func:`~shelfwise.operators.next_purchase.buy_probability` applies the
     stored weights again.
     """
+    purchases = stash(purchases.select("customer_id", "purchase_date"), "dated-purchases")
     _, proof = next_purchase.predict_and_prove(customers, purchases, days)
     weights, current = next_purchase.learn_and_predict(customers, purchases, days)
     write_tables({"next_purchase_proof": proof, "next_purchase_model": weights, "next_purchase": current}, target)

@@ -6,7 +6,7 @@ import pytest
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import recommend as rec
-from shelfwise.operators import cohorts, pairing, reports, warehouse
+from shelfwise.operators import cohorts, next_purchase, pairing, reports, warehouse
 from shelfwise.plans.queries import Sources, sales_cube
 from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
@@ -91,3 +91,8 @@ def test_name_lookups_filter_before_removing_copies(src):
     plan = profiles._jdf.queryExecution().optimizedPlan().toString()
     copies_removed = plan.index("Aggregate [purchase_id")
     assert copies_removed < plan.index("LeftSemi")
+
+
+def test_customer_activity_is_not_shuffled_once_for_every_cut(src):
+    shuffles = _shuffles(next_purchase.activity(src.customers, src.purchases, [0, 30, 60], 30))
+    assert shuffles and not any("back" in line for line in shuffles)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import customers as cust
 from shelfwise.operators import recommend as rec
-from shelfwise.operators import cohorts, next_purchase, pairing, reports, warehouse
+from shelfwise.operators import cohorts, next_purchase, pairing, reports, segmentation, warehouse
 from shelfwise.plans.queries import Sources, sales_cube
 from tests.conftest import assert_same_rows, sf_dir, spark_frame
 
@@ -96,3 +97,11 @@ def test_name_lookups_filter_before_removing_copies(src):
 def test_customer_activity_is_not_shuffled_once_for_every_cut(src):
     shuffles = _shuffles(next_purchase.activity(src.customers, src.purchases, [0, 30, 60], 30))
     assert shuffles and not any("back" in line for line in shuffles)
+
+
+def test_vectors_are_made_with_one_shuffle(spark):
+    matrix = spark.createDataFrame([(1, 10, 2.0), (1, 20, 3.0), (2, 30, 1.0), (3, 99, 1.0)], "customer_id long, product_id long, mean_quantity double")
+    scaler = spark.createDataFrame([(10, 0, 2.0), (20, 1, 0.5), (30, 2, 0.0)], "product_id long, index int, std double")
+    vectors = segmentation.assemble_vectors(matrix, F.broadcast(scaler), 2)
+    assert len(_shuffles(vectors)) == 1
+    assert sorted(map(tuple, vectors.collect())) == [(1, [0, 1], [1.0, 6.0]), (2, [], []), (3, [], [])]

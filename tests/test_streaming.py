@@ -246,3 +246,13 @@ def test_small_batch_writes_only_its_own_sums(spark):
     table.append(1, spark.createDataFrame([(3, 1)], "k long, v long"))
     added = set(os.listdir(base)) - before
     assert added == {"run-1-1"} and spark.read.parquet(os.path.join(base, "run-1-1")).count() == 1
+
+
+def test_a_first_batch_looks_up_no_customers(spark, tmp_path):
+    table = inc.ProductMatrix(spark, str(tmp_path))
+    for batch, customers in enumerate([(1, 2), (2,)]):
+        rows = spark.createDataFrame([(c, 10, 2) for c in customers], "customer_id long, product_id long, quantity long")
+        table.merge(rows, batch)
+        found = table.touched(batch, rows.select("customer_id"))
+        assert sorted(r.customer_id for r in found.collect()) == list(customers)
+        assert ("Join" in found._jdf.queryExecution().executedPlan().toString()) == (batch > 0)

@@ -10,10 +10,9 @@ Two methods, as a dashboard would offer them one customer at a time:
 Both are computed for all customers in one plan without forming customers x
 catalog. Products are ranked once per method (per segment for the segment
 method). A customer who has bought ``d`` distinct ranked products finds the
-first ``n`` unbought ones among ranks ``1..n + d``, so each customer expands
-only that rank prefix, joins it to the ranking on ``rank``, removes bought
-pairs with an anti join and keeps the first ``n``. Candidates number at most
-``n * customers + bought pairs``.
+first ``n`` unbought ones among ranks ``1..n + d``. So the ranks of what a
+customer bought are gathered in one list, and only the first ``n`` ranks that
+are missing from it are joined to the ranking.
 """
 
 from __future__ import annotations
@@ -30,6 +29,11 @@ from shelfwise.schemas import RECOMMENDATION_COLUMNS
 GLOBAL = "global"
 SEGMENT = "segment"
 
+ROWS_PER_PARTITION = 250_000
+"""Bought pairs and recommendations that a task holds, on average, however many customers there are."""
+FEW_TARGETS = 10_000
+"""Up to so many targets, the purchases of others are left out before any shuffle."""
+
 
 def purchase_pairs(purchases: DataFrame) -> DataFrame:
     """Purchases per (customer, product), guest purchases as a null customer, stored once.
@@ -77,11 +81,6 @@ def _bought(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.filter(F.col("customer_id").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
 
 
-def _bought_by(targets: DataFrame, pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Bought catalog pairs of the targets only; rankings use everyone's."""
-    return _bought(pairs, products).join(targets.select("customer_id"), "customer_id", "left_semi")
-
-
 def bought_catalog_pairs(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct (customer, catalog product) pairs bought, with purchase counts."""
     return _bought(purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("times_bought")), products)
@@ -120,49 +119,50 @@ GROUP BY s.segment, u.product_id
 """Catalog products ranked by purchases within each segment."""
 
 
-def _first_unbought(targets: DataFrame, ranking: DataFrame, bought: DataFrame, products: DataFrame, group_cols: list[str], n: int, method: str) -> DataFrame:
+def _spread(targets: DataFrame, pairs: DataFrame, n: int) -> tuple[int, bool]:
+    """Partitions for customers with what they bought and get recommended, and whether the targets are few."""
+    wanted = targets.count()
+    few = wanted <= FEW_TARGETS
+    return (n * wanted + (0 if few else pairs.count())) // ROWS_PER_PARTITION + 1, few
+
+
+def _first_unbought(targets: DataFrame, ranking: DataFrame, bought: DataFrame, group_cols: list[str], n: int, spread: tuple[int, bool], method: str) -> DataFrame:
     """First ``n`` ranked products per target that the target has not bought.
 
     ``targets`` holds ``customer_id`` plus ``group_cols``; ``ranking`` holds
-    ``group_cols``, ``rank``, ``product_id`` and ``score``. The ranking is kept
-    narrow for the join with every customer's rank prefix (it is read from a
-    stored ranking and broadcast after a size check); product attributes are
-    joined only to the ``n`` kept rows per customer.
+    ``group_cols``, ``rank``, ``product_id`` and ``score``. It is read from a
+    stored ranking and broadcast after a size check. Customers and their bought
+    products are dealt over as many partitions as their number needs, so a task's
+    memory does not grow with the input.
     """
-    degree = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
-    upper = F.lit(n) + F.coalesce(F.col("_bought"), F.lit(0))
-    prefix = targets.join(degree, "customer_id", "left").select(
-        "customer_id", *group_cols, F.explode(F.sequence(F.lit(1), upper.cast("int"))).alias("_candidate_rank")
-    )
-    narrow = ranking.select(*group_cols, F.col("rank").alias("_candidate_rank"), "product_id", "score")
-    candidates = join_bounded(prefix, narrow, [*group_cols, "_candidate_rank"], store=False)
-    unbought = candidates.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    first = top_n_per_group(unbought, ["customer_id"], [F.asc("_candidate_rank")], n)
-    return first.join(_attributes(products), "product_id").select(
-        "customer_id",
-        F.col("rank").cast("int").alias("rank"),
-        "product_id",
-        "product_name",
-        "category",
-        "price",
-        F.col("score").cast("bigint").alias("score"),
-        F.lit(method).alias("method"),
-    )
-
-
-def _attributes(products: DataFrame) -> DataFrame:
-    return products.select("product_id", "product_name", "category", "price")
-
-
-def _popular(targets: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    partitions, few = spread
+    if few:
+        bought = bought.join(F.broadcast(targets.select("customer_id")), "customer_id", "left_semi")
+    owned = targets.repartition(partitions, "customer_id").join(bought.select("customer_id", "product_id").repartition(partitions, "customer_id"), "customer_id", "left")
+    narrow = ranking.select(*group_cols, F.col("rank").cast("int").alias("_candidate_rank"), "product_id", "score")
+    ranked = join_bounded(owned, narrow.drop("score"), [*group_cols, "product_id"], "left", store=False)
+    lists = ranked.groupBy("customer_id", *group_cols).agg(F.collect_list("_candidate_rank").alias("_owned"))  # nulls are not collected
+    missing = F.slice(F.array_except(F.sequence(F.lit(1), F.size("_owned") + n), "_owned"), 1, n)
+    candidates = join_bounded(lists.select("customer_id", *group_cols, F.explode(missing).alias("_candidate_rank")), narrow, [*group_cols, "_candidate_rank"], store=False)
+    first = top_n_per_group(candidates, ["customer_id"], [F.asc("_candidate_rank")], n)
+    return first.select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("score").cast("bigint").alias("score"), F.lit(method).alias("method"))
+
+
+def _described(recommended: DataFrame, products: DataFrame) -> DataFrame:
+    """Recommendations with the products' attributes."""
+    attributes = products.select("product_id", "product_name", "category", "price")
+    return join_bounded(recommended, attributes, "product_id", store=False).select(*RECOMMENDATION_COLUMNS)
+
+
+def _popular(targets: DataFrame, products: DataFrame, pairs: DataFrame, n: int, spread: tuple[int, bool]) -> DataFrame:
     ranking = _global_ranking(products, pairs).withColumnRenamed("popularity", "score")
-    return _first_unbought(targets.select("customer_id"), ranking, _bought_by(targets, pairs, products), products, [], n, GLOBAL)
+    return _first_unbought(targets.select("customer_id"), ranking, _bought(pairs, products), [], n, spread, GLOBAL)
 
 
-def _by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+def _by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, pairs: DataFrame, n: int, spread: tuple[int, bool]) -> DataFrame:
     ranking = _segment_ranking(members, products, pairs).withColumnRenamed("seg_count", "score")
-    segmented = targets.select("customer_id").join(members, "customer_id")
-    return _first_unbought(segmented, ranking, _bought_by(targets, pairs, products), products, ["segment"], n, SEGMENT)
+    segmented = targets.select("customer_id").join(members.select("customer_id", "segment"), "customer_id")
+    return _first_unbought(segmented, ranking, _bought(pairs, products), ["segment"], n, spread, SEGMENT)
 
 
 def recommend_popular(targets: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -170,7 +170,8 @@ def recommend_popular(targets: DataFrame, products: DataFrame, purchases: DataFr
 
     Popularity counts all purchases, whatever the targets.
     """
-    return _popular(targets, products, purchase_pairs(purchases), n)
+    pairs = purchase_pairs(purchases)
+    return _described(_popular(targets, products, pairs, n, _spread(targets, pairs, n)), products)
 
 
 def recommend_by_segment(targets: DataFrame, members: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -179,17 +180,18 @@ def recommend_by_segment(targets: DataFrame, members: DataFrame, products: DataF
     Segment counts use all members' purchases, the target's own included.
     Fewer than ``n`` rows are not topped up.
     """
-    return _by_segment(targets, members, products, purchase_pairs(purchases), n)
+    pairs = purchase_pairs(purchases)
+    return _described(_by_segment(targets, members, products, pairs, n, _spread(targets, pairs, n)), products)
 
 
-def _preferred(seg: DataFrame, glob: DataFrame) -> DataFrame:
+def _preferred(seg: DataFrame, glob: DataFrame, partitions: int) -> DataFrame:
     """Each customer's segment rows if there are any, else the global ones.
 
     The window sees at most ``2 n`` rows per customer.
     """
-    both = seg.unionByName(glob).withColumn("_prefer", F.when(F.col("method") == SEGMENT, 0).otherwise(1))
+    both = seg.unionByName(glob).repartition(partitions, "customer_id").withColumn("_prefer", F.when(F.col("method") == SEGMENT, 0).otherwise(1))
     chosen = both.withColumn("_best", F.min("_prefer").over(Window.partitionBy("customer_id")))
-    return chosen.filter(F.col("_prefer") == F.col("_best")).select(*RECOMMENDATION_COLUMNS)
+    return chosen.filter(F.col("_prefer") == F.col("_best")).drop("_prefer", "_best")
 
 
 def recommend(targets: DataFrame, members: DataFrame | None, products: DataFrame, purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -199,18 +201,20 @@ def recommend(targets: DataFrame, members: DataFrame | None, products: DataFrame
     one plan from one stored pair table.
     """
     pairs = purchase_pairs(purchases)
-    glob = _popular(targets, products, pairs, n)
-    if members is None:
-        return glob.select(*RECOMMENDATION_COLUMNS)
-    return _preferred(_by_segment(targets, members, products, pairs, n), glob)
+    spread = _spread(targets, pairs, n)
+    recommended = _popular(targets, products, pairs, n, spread)
+    if members is not None:
+        recommended = _preferred(_by_segment(targets, members, products, pairs, n, spread), recommended, spread[0])
+    return _described(recommended, products)
 
 
 def recommend_each_way(targets: DataFrame, members: DataFrame, products: DataFrame, purchases: DataFrame, n: int = 5) -> dict[str, DataFrame]:
     """The rows of every recommender by its name, from one pass over the purchases."""
     pairs = purchase_pairs(purchases)
-    glob = stash(_popular(targets, products, pairs, n), "popular")
-    seg = stash(_by_segment(targets, members, products, pairs, n), "by-segment")
-    return {"recommend": _preferred(seg, glob), "recommend_popular": glob, "recommend_by_segment": seg}
+    spread = _spread(targets, pairs, n)
+    glob = stash(_described(_popular(targets, products, pairs, n, spread), products), "popular")
+    seg = stash(_described(_by_segment(targets, members, products, pairs, n, spread), products), "by-segment")
+    return {"recommend": _preferred(seg, glob, spread[0]), "recommend_popular": glob, "recommend_by_segment": seg}
 
 
 def recommendation_coverage(customers: DataFrame, members: DataFrame, recommendations: DataFrame) -> DataFrame:

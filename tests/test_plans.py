@@ -28,6 +28,21 @@ def test_recommendations_form_no_customer_catalog_product(src):
         assert operator not in plan, operator
 
 
+def test_recommendations_deal_customers_over_as_many_tasks_as_their_number_needs(src, monkeypatch):
+    def recommended():
+        return rec.recommend(src.customers, src.segments, src.products, src.purchases)
+
+    expected = spark_frame(recommended())
+    pairs = src.purchases.select("customer_id", "product_id").distinct().count()
+    monkeypatch.setattr(rec, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(rec, "FEW_TARGETS", 0)
+    spread = recommended()
+    tasks = (5 * src.customers.count() + pairs) // 100 + 1
+    by_customer = [line for line in _shuffles(spread) if "hashpartitioning(customer_id" in line]
+    assert by_customer and all(f", {tasks})" in line for line in by_customer)
+    assert_same_rows(spark_frame(spread), expected)
+
+
 def test_co_purchase_pairs_use_equi_joins(src):
     plan = _plan(reports.co_purchase_scores(src.purchases, src.products))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
